@@ -114,22 +114,29 @@ BRIDGE_DIMENSION: dict[str, str] = {
 class SlimSpec:
     """The paths a collection keeps when its detail documents are slimmed.
 
-    Every slim document keeps ``id`` and ``name``; ``shape`` is the Spark type
-    of the remaining fields with ``url`` leaves already turned into ``id``.
+    ``detail_schema`` is the pruned schema of the detail document: only the
+    kept paths, with their nesting and arrays.  Reading the body with it is
+    the projection; every ``url`` leaf is then replaced by an ``id`` leaf.
     """
 
     collection: str
-    shape: str
+    detail_schema: str
 
 
 SLIM_SPECS: dict[str, SlimSpec] = {
-    "entity": SlimSpec("entity", "stats ARRAY<STRUCT<amount: BIGINT, metric: STRUCT<id: BIGINT>>>"),
-    "tag": SlimSpec("tag", "learned_by ARRAY<STRUCT<id: BIGINT>>"),
-    "category": SlimSpec("category", "members ARRAY<STRUCT<entity: STRUCT<id: BIGINT>>>"),
+    "entity": SlimSpec(
+        "entity",
+        "id BIGINT, name STRING, stats ARRAY<STRUCT<amount: BIGINT, metric: STRUCT<url: STRING>>>",
+    ),
+    "tag": SlimSpec("tag", "id BIGINT, name STRING, learned_by ARRAY<STRUCT<url: STRING>>"),
+    "category": SlimSpec(
+        "category", "id BIGINT, name STRING, members ARRAY<STRUCT<entity: STRUCT<url: STRING>>>"
+    ),
     "entity-family": SlimSpec(
         "entity-family",
-        "cohort STRUCT<id: BIGINT>, varieties ARRAY<STRUCT<entity: STRUCT<id: BIGINT>>>",
+        "id BIGINT, name STRING, cohort STRUCT<url: STRING>, "
+        "varieties ARRAY<STRUCT<entity: STRUCT<url: STRING>>>",
     ),
-    "metric": SlimSpec("metric", ""),
-    "cohort": SlimSpec("cohort", ""),
+    "metric": SlimSpec("metric", "id BIGINT, name STRING"),
+    "cohort": SlimSpec("cohort", "id BIGINT, name STRING"),
 }
