@@ -92,3 +92,14 @@ def overwritten_paths(arrivals: DataFrame) -> DataFrame:
         )
         .where(F.col("arrivals") > 1)
     )
+
+
+def read_landing_folder(spark, folder: str) -> DataFrame:
+    """Every ``*.json`` file below ``folder`` as one ``(path, body)`` row."""
+    return (
+        spark.read.option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .text(folder)
+        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+    )
