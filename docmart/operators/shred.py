@@ -86,9 +86,13 @@ def bridge_candidates(staged: DataFrame, spec: BridgeSpec) -> DataFrame:
     rows = inserts_only(staged).where(F.col("stage") == F.lit(spec.stage))
     doc = jv.parse(F.col("data"))
     parent = [jv.integer_at(doc, path).alias(name) for name, path in spec.parent]
-    exploded = rows.select(*parent, F.explode(jv.array_at(doc, spec.array)).alias("_element"))
-    element = [jv.integer_at(F.col("_element"), path).alias(name) for name, path in spec.element]
     keep = [F.col(name) for name, _ in spec.parent]
+    # The parent keys and the array are projected before the explode: in one
+    # projection with the generator, the keys would be evaluated above it,
+    # re-parsing the whole document once per element.
+    arrays = rows.select(*parent, jv.array_at(doc, spec.array).alias("_elements"))
+    exploded = arrays.select(*keep, F.explode("_elements").alias("_element"))
+    element = [jv.integer_at(F.col("_element"), path).alias(name) for name, path in spec.element]
     return exploded.select(*keep, *element).select(*spec.columns)
 
 

@@ -132,14 +132,14 @@ def manifest_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 
 
 def catalog_crawl_to_landing(spark: SparkSession, base: str) -> DataFrame:
-    """Whole crawl: list, fetch the listed documents, slim them and land them as files.
+    """Whole crawl: list, fetch, slim and land every fetched document as files.
 
-    Fetching joins the manifest to the recorded detail responses; resources
-    without a usable document stay in the pending list for the next run.
+    The recorded detail responses are the fetch results; every usable one is
+    slimmed and landed, and listed resources without a usable document are
+    written to the pending list the next run resumes from.
     """
     recorded = responses(spark, base)
-    listed = catalog.manifest(recorded).select("url")
-    documents = catalog.latest_good_documents(recorded).join(listed, "url", "left_semi")
+    documents = catalog.latest_good_documents(recorded)
     root = run_folder(spark, "crawl")
     land_documents(documents, f"{root}/landing", tuple(SLIM_SPECS))
     catalog.pending_resources(recorded).write.mode("overwrite").parquet(f"{root}/pending")
