@@ -91,6 +91,15 @@ ORDER BY grid.category, grid.cohort
 }
 
 
+# Storage views each mart reads; a mart is only published when all of them are.
+MART_INPUTS: dict[str, tuple[str, ...]] = {
+    "category_gaps": ("dim_category", "entity_category"),
+    "tag_gaps": ("dim_tag", "entity_tag"),
+    "metric_totals": ("dim_entity", "entity_metric"),
+    "dense_matrix": ("dim_category", "entity_category", "dim_entity", "entity_cohort", "dim_cohort"),
+}
+
+
 def _quote(path: str) -> str:
     return path.replace("`", "``")
 
@@ -101,7 +110,8 @@ def publish_views(
     """Create the three layer databases and their views.
 
     ``storage`` and ``staging`` map view names to Parquet paths; the marts are
-    defined over the storage views.
+    defined over the storage views; a mart whose inputs are not all given is
+    not published.
     """
     for layer in LAYERS:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{root}/{layer}.db'")
@@ -109,7 +119,8 @@ def publish_views(
         for name, path in tables.items():
             spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{_quote(path)}`")
     for name, sql in MART_VIEWS_SQL.items():
-        spark.sql(f"CREATE OR REPLACE VIEW data_marts.{name} AS {sql}")
+        if all(table in storage for table in MART_INPUTS[name]):
+            spark.sql(f"CREATE OR REPLACE VIEW data_marts.{name} AS {sql}")
 
 
 def publish_layered_views(spark: SparkSession, base: str) -> DataFrame:
