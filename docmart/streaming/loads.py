@@ -8,6 +8,9 @@ appends them, shredded and guarded, to one storage table as batch
 bridge loaders renumber surrogate ids after the ids of the other batches.
 Each batch also logs how many insert rows it read.
 
+The feed is laid out with one folder per stage (:func:`write_feed`), so a
+consumer reads only its own stage.
+
 ``trigger`` is ``availableNow`` (run until caught up) by default, or a
 processing-time schedule such as every five minutes; an idle feed starts no
 batch.
@@ -25,11 +28,9 @@ from docmart.model import BRIDGES
 from docmart.operators import shred
 from docmart.plans.load import accepted_dimension_rows, load_bridge, quarantined_rows
 from docmart.sources.storage import Warehouse
+from docmart.tables import make_folder
 
-STAGED_SCHEMA = (
-    "data STRING, stage STRING, filename STRING, amnd_user STRING, amnd_date TIMESTAMP, "
-    "action STRING, is_update BOOLEAN, row_id STRING"
-)
+STAGED_SCHEMA_COLUMNS = ("data", "stage", "filename", "amnd_user", "amnd_date", "action", "is_update", "row_id")
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,36 @@ CONSUMERS: tuple[Consumer, ...] = (
 )
 
 
-def change_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The staging change feed as a stream of new Parquet files below ``feed_dir``."""
-    return spark.readStream.schema(STAGED_SCHEMA).option("maxFileAge", "36500d").parquet(feed_dir)
+FEED_SCHEMA = (
+    "data STRING, filename STRING, amnd_user STRING, amnd_date TIMESTAMP, "
+    "action STRING, is_update BOOLEAN, row_id STRING"
+)
+
+
+def stage_folder(feed_dir: str, stage: str) -> str:
+    """Folder of one stage in a change feed laid out as ``<feed_dir>/stage=<stage>/``."""
+    return f"{feed_dir.rstrip('/')}/stage={stage}"
+
+
+def write_feed(rows: DataFrame, feed_dir: str) -> None:
+    """Append staging rows to a change feed, one folder per stage."""
+    rows.select(*STAGED_SCHEMA_COLUMNS).write.mode("append").partitionBy("stage").parquet(feed_dir)
+
+
+def change_feed(spark: SparkSession, feed_dir: str, stage: str) -> DataFrame:
+    """New rows of one stage of the change feed, as a stream.
+
+    Each stage has its own folder, so a consumer lists and reads only its
+    stage's files instead of scanning the whole feed and filtering.  A stage
+    without rows yet gets an empty folder, so its consumer can start and wait.
+    """
+    make_folder(spark, stage_folder(feed_dir, stage))
+    return (
+        spark.readStream.schema(FEED_SCHEMA)
+        .option("maxFileAge", "36500d")
+        .parquet(stage_folder(feed_dir, stage))
+        .withColumn("stage", F.lit(stage))
+    )
 
 
 def load_batch(consumer: Consumer, batch: DataFrame, warehouse: Warehouse, batch_id: int) -> None:
@@ -86,7 +114,7 @@ def start_consumer(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start one consumer with its own checkpoint ``<checkpoint_root>/<name>``."""
-    feed = change_feed(spark, feed_dir).where(F.col("stage") == F.lit(consumer.stage))
+    feed = change_feed(spark, feed_dir, consumer.stage)
     return (
         feed.writeStream.foreachBatch(lambda batch, batch_id: load_batch(consumer, batch, warehouse, batch_id))
         .option("checkpointLocation", f"{checkpoint_root}/{consumer.name}")
@@ -149,7 +177,7 @@ def start_tag_member_counts(
     latest batch (:func:`tag_member_counts`).
     """
     warehouse = Warehouse(spark, table_root)
-    feed = change_feed(spark, feed_dir)
+    feed = change_feed(spark, feed_dir, BRIDGES["entity_tag"].stage)
     learners = shred.bridge_candidates(feed, BRIDGES["entity_tag"]).where(
         F.col("entity_id").isNotNull() & F.col("tag_id").isNotNull()
     )

@@ -68,7 +68,7 @@ def test_consumers_match_batch_loads_across_restarts(spark, scratch):
     eager = tuple(c for c in loads.CONSUMERS if c.name in ("tag_dim", "entity_dim"))
     lagging = tuple(c for c in loads.CONSUMERS if c not in eager)
     for chunk in chunks:
-        chunk.write.mode("append").parquet(feed)
+        loads.write_feed(chunk, feed)
         loads.run_consumers(spark, feed, warehouse, ck, eager)
     loads.run_consumers(spark, feed, warehouse, ck, eager)
     loads.run_consumers(spark, feed, warehouse, ck, lagging)
@@ -90,7 +90,7 @@ def test_running_tag_counts_survive_restarts(spark, scratch):
         [('{"id": 2, "learned_by": [{"id": 8}]}', "stg_tag", "DELETE")],
     ]
     for day, chunk in enumerate(docs):
-        feed_rows(spark, chunk, day).write.mode("append").parquet(feed)
+        loads.write_feed(feed_rows(spark, chunk, day), feed)
         loads.start_tag_member_counts(spark, feed, table, ck).awaitTermination()
     loads.start_tag_member_counts(spark, feed, table, ck).awaitTermination()
     assert sorted(map(tuple, loads.tag_member_counts(spark, table).collect())) == [(1, 3), (2, 1)]
