@@ -33,17 +33,6 @@ STAGE_DIMENSION: dict[str, str] = {
     "stg_cohort": "cohort",
 }
 
-# Collection -> staging table, for crawled collections and landed files.
-COLLECTION_STAGE: dict[str, str] = {
-    "entity": "stg_entity",
-    "tag": "stg_tag",
-    "category": "stg_category",
-    "metric": "stg_metric",
-    "cohort": "stg_cohort",
-    "entity-family": "stg_family",
-}
-
-
 @dataclass(frozen=True)
 class BridgeSpec:
     """How one bridge table is shredded out of the documents of one stage.

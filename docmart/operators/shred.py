@@ -23,11 +23,6 @@ def inserts_only(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("action") == F.lit("INSERT"))
 
 
-def with_document(staged: DataFrame) -> DataFrame:
-    """Add ``doc``, the parsed variant of ``data`` (NULL when it is not JSON)."""
-    return staged.withColumn("doc", jv.parse(F.col("data")))
-
-
 def id_name(doc: Column) -> tuple[Column, Column]:
     """Top-level ``id`` (integer rule) and ``name`` (text rule) of a parsed document."""
     return jv.integer_at(doc, "$.id").alias("id"), jv.text_at(doc, "$.name").alias("name")

@@ -16,8 +16,7 @@ from docmart.model import BRIDGES
 from docmart.operators import marts
 from docmart.plans.load import load_bridge, load_dimensions
 from docmart.sources.storage import Warehouse
-from docmart.tables import BRIDGES as BRIDGE_TABLES
-from docmart.tables import DIMENSIONS, read_table, run_folder
+from docmart.tables import BRIDGE_TABLES, DIMENSIONS, read_table, run_folder
 
 LAYERS = ("staging", "storage", "data_marts")
 

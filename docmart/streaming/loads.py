@@ -139,31 +139,44 @@ def run_consumers(
     return queries
 
 
+def _consumer_list(warehouse: Warehouse, consumers: tuple[Consumer, ...]) -> DataFrame:
+    rows = [(c.name, c.stage, c.target[len("dim_"):] if c.target.startswith("dim_") else c.target) for c in consumers]
+    return warehouse.spark.createDataFrame(rows, "consumer STRING, stage STRING, target STRING")
+
+
 def consumed_rows(warehouse: Warehouse, consumers: tuple[Consumer, ...] = CONSUMERS) -> DataFrame:
-    """Insert rows read per consumer, summed over its logged batches."""
-    parts = []
-    for c in consumers:
-        log = warehouse.appended(f"consumed_{c.name}")
-        if log is not None:
-            parts.append(log.select("consumer", "stage", "rows_read"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("consumer", "stage").agg(F.sum("rows_read").alias("rows_read"))
+    """Insert rows read per consumer, summed over its logged batches; 0 before its first batch."""
+    listed = _consumer_list(warehouse, consumers).select("consumer", "stage")
+    logs = [warehouse.appended(f"consumed_{c.name}") for c in consumers]
+    logs = [log.select("consumer", "rows_read") for log in logs if log is not None]
+    if not logs:
+        return listed.withColumn("rows_read", F.lit(0).cast("bigint"))
+    out = logs[0]
+    for log in logs[1:]:
+        out = out.unionByName(log)
+    totals = out.groupBy("consumer").agg(F.sum("rows_read").alias("rows_read"))
+    return listed.join(totals, "consumer", "left").select(
+        "consumer", "stage", F.coalesce("rows_read", F.lit(0).cast("bigint")).alias("rows_read")
+    )
 
 
 def appended_rows(warehouse: Warehouse, consumers: tuple[Consumer, ...] = CONSUMERS) -> DataFrame:
-    """Rows appended per target table; dimension tables are reported without ``dim_``."""
+    """Rows appended per target table (dimensions named without ``dim_``); 0 when none yet."""
+    listed = _consumer_list(warehouse, consumers).select("target").distinct()
     parts = []
     for c in consumers:
         table = warehouse.appended(c.target)
         target = c.target[len("dim_"):] if c.target.startswith("dim_") else c.target
         if table is not None:
             parts.append(table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(target).alias("target"), "rows"))
+    if not parts:
+        return listed.withColumn("rows", F.lit(0).cast("bigint"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return listed.join(out, "target", "left").select(
+        "target", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows")
+    )
 
 
 def start_tag_member_counts(

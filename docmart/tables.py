@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Storage layer: the five id-name dimensions and the four bridges.
 DIMENSIONS = ("entity", "tag", "category", "cohort", "metric")
-BRIDGES = ("entity_tag", "entity_category", "entity_cohort", "entity_metric")
+BRIDGE_TABLES = ("entity_tag", "entity_category", "entity_cohort", "entity_metric")
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:

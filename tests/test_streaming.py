@@ -94,3 +94,10 @@ def test_running_tag_counts_survive_restarts(spark, scratch):
         loads.start_tag_member_counts(spark, feed, table, ck).awaitTermination()
     loads.start_tag_member_counts(spark, feed, table, ck).awaitTermination()
     assert sorted(map(tuple, loads.tag_member_counts(spark, table).collect())) == [(1, 3), (2, 1)]
+
+
+def test_reports_list_idle_consumers(spark, scratch):
+    warehouse = Warehouse(spark, f"{scratch}/storage")
+    loads.run_consumers(spark, f"{scratch}/feed", warehouse, f"{scratch}/ck", loads.CONSUMERS[:2])
+    assert {r.consumer: r.rows_read for r in loads.consumed_rows(warehouse).collect()} == {c.name: 0 for c in loads.CONSUMERS}
+    assert {r.target: r.rows for r in loads.appended_rows(warehouse).collect()}["entity_metric"] == 0
