@@ -83,12 +83,14 @@ def load_bridge(
 ) -> None:
     """Append the spec's bridge rows as batch ``batch_id`` with fresh surrogate ids.
 
-    Ids continue after the largest id stored in the other batches, so a
-    replayed batch is renumbered and rewritten, never added twice.
+    Ids continue after the largest id stored in the other batches (read from
+    their one-row id marks), so a replayed batch is renumbered and rewritten,
+    never added twice.
     """
     rows = shred.bridge_rows(staged_rows, spec)
-    start = keys.largest_id(warehouse.table(spec.table, exclude_batch=batch_id))
+    start = warehouse.largest_id(spec.table, exclude_batch=batch_id)
     warehouse.append(keys.with_surrogate_ids(rows, start), spec.table, batch_id)
+    warehouse.record_largest_id(spec.table, batch_id)
 
 
 def _bridge_job(spark: SparkSession, base: str, table: str) -> DataFrame:

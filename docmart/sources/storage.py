@@ -55,6 +55,35 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def largest_id(self, name: str, exclude_batch: int | None = None) -> int:
+        """Largest surrogate id of ``name`` outside batch ``exclude_batch``, 0 when empty.
+
+        Every appended batch records its largest id as a one-row mark, and the
+        snapshot's largest id is recorded once (as batch -1) the first time it is
+        needed, so later loads read marks instead of scanning the id column.
+        """
+        marks_name = f"{name}__id_marks"
+        marks = self.appended(marks_name)
+        snapshot = self.snapshot(name)
+        if snapshot is not None and (marks is None or marks.where(F.col("batch_id") == -1).isEmpty()):
+            top = snapshot.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("max_id"))
+            self.append(top, marks_name, -1)
+            marks = self.appended(marks_name)
+        if marks is None:
+            return 0
+        if exclude_batch is not None:
+            marks = marks.where(F.col("batch_id") != F.lit(exclude_batch))
+        value = marks.agg(F.max("max_id")).first()[0]
+        return int(value) if value is not None else 0
+
+    def record_largest_id(self, name: str, batch_id: int) -> None:
+        """Record the largest id of batch ``batch_id`` of ``name`` (read from that batch only)."""
+        batch = self._read(f"{self.root}/table={name}/batch_id={batch_id}")
+        if batch is None:
+            return
+        top = batch.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("max_id"))
+        self.append(top, f"{name}__id_marks", batch_id)
+
     def append(self, df: DataFrame, name: str | None, batch_id: int) -> None:
         """Write ``df`` as batch ``batch_id`` of table ``name``.
 
