@@ -31,8 +31,10 @@ def with_surrogate_ids(
 
     ``start`` is usually the largest id already stored, as a literal or a
     one-value column from :func:`largest_id`.  With ``materialise`` the
-    batch is checkpointed first; turn it off only for input that is already
-    a stored table scanned in a fixed order.
+    batch is checkpointed first.  Turn it off only for input whose partitions
+    hold a fixed set of rows whenever they are recomputed, such as a scan of
+    stored files without a shuffle: positions inside a partition may then
+    change between the two passes, but every id still appears exactly once.
     """
     if materialise:
         ensure_checkpoint_dir(df.sparkSession)

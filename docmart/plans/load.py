@@ -89,7 +89,9 @@ def load_bridge(
     """
     rows = shred.bridge_rows(staged_rows, spec)
     start = warehouse.largest_id(spec.table, exclude_batch=batch_id)
-    warehouse.append(keys.with_surrogate_ids(rows, start), spec.table, batch_id)
+    # ``staged_rows`` is a scan of stored staging files (or a persisted stream
+    # batch of them), so numbering needs no extra materialisation.
+    warehouse.append(keys.with_surrogate_ids(rows, start, materialise=False), spec.table, batch_id)
     warehouse.record_largest_id(spec.table, batch_id)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from docmart.plans import crawl, load, marts, reports
@@ -41,3 +43,13 @@ def test_insert_filter_reaches_the_scan(spark, small):
 def test_bridge_is_counted_before_the_join(spark, small):
     text = plan(marts.mart_tag_gaps(spark, small))
     assert "partial_count" in text
+
+
+@pytest.mark.parametrize("job", [marts.mart_category_gaps, marts.mart_tag_gaps], ids=["category", "tag"])
+def test_gap_window_runs_over_count_levels_only(spark, small, job):
+    df = job(spark, small)
+    df.collect()
+    text = plan(df)
+    assert "windowspecdefinition(entity_count" in text
+    window_input = text.split("Window [", 1)[1].split("== Initial Plan ==", 1)[0]
+    assert re.search(r"Aggregate\(keys?=\[entity_count", window_input)
