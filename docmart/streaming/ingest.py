@@ -22,16 +22,23 @@ from docmart.plans.ingest import ingest_files
 from docmart.sources.storage import Warehouse
 
 
-def landing_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """New files below ``landing_dir`` as ``(path, body)``; only ``*.json`` names can route."""
-    return (
+def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New files below ``landing_dir`` as ``(path, body)``; only ``*.json`` names can route.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
+    loaded in many bounded batches instead of one.
+    """
+    reader = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
         .option("maxFileAge", "36500d")
-        .load(landing_dir)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(landing_dir).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")
     )
 
 
@@ -42,6 +49,7 @@ def start_landing_ingest(
     checkpoint: str,
     trigger: dict | None = None,
     source_prefix: tuple[str, str] | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the ingestion stream; ``trigger`` defaults to ``availableNow`` (run until caught up).
 
@@ -57,7 +65,7 @@ def start_landing_ingest(
             batch.unpersist()
 
     writer = (
-        landing_stream(spark, landing_dir)
+        landing_stream(spark, landing_dir, max_files_per_trigger)
         .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )

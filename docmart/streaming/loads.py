@@ -71,7 +71,9 @@ def write_feed(rows: DataFrame, feed_dir: str) -> None:
     rows.select(*STAGED_SCHEMA_COLUMNS).write.mode("append").partitionBy("stage").parquet(feed_dir)
 
 
-def change_feed(spark: SparkSession, feed_dir: str, stage: str) -> DataFrame:
+def change_feed(
+    spark: SparkSession, feed_dir: str, stage: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """New rows of one stage of the change feed, as a stream.
 
     Each stage has its own folder, so a consumer lists and reads only its
@@ -79,12 +81,10 @@ def change_feed(spark: SparkSession, feed_dir: str, stage: str) -> DataFrame:
     without rows yet gets an empty folder, so its consumer can start and wait.
     """
     make_folder(spark, stage_folder(feed_dir, stage))
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFileAge", "36500d")
-        .parquet(stage_folder(feed_dir, stage))
-        .withColumn("stage", F.lit(stage))
-    )
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(stage_folder(feed_dir, stage)).withColumn("stage", F.lit(stage))
 
 
 def load_batch(consumer: Consumer, batch: DataFrame, warehouse: Warehouse, batch_id: int) -> None:
@@ -112,9 +112,10 @@ def start_consumer(
     warehouse: Warehouse,
     checkpoint_root: str,
     trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start one consumer with its own checkpoint ``<checkpoint_root>/<name>``."""
-    feed = change_feed(spark, feed_dir, consumer.stage)
+    feed = change_feed(spark, feed_dir, consumer.stage, max_files_per_trigger)
     return (
         feed.writeStream.foreachBatch(lambda batch, batch_id: load_batch(consumer, batch, warehouse, batch_id))
         .option("checkpointLocation", f"{checkpoint_root}/{consumer.name}")
@@ -130,9 +131,13 @@ def run_consumers(
     checkpoint_root: str,
     consumers: tuple[Consumer, ...] = CONSUMERS,
     trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start every consumer; with the default trigger, wait until all are caught up."""
-    queries = [start_consumer(spark, c, feed_dir, warehouse, checkpoint_root, trigger) for c in consumers]
+    queries = [
+        start_consumer(spark, c, feed_dir, warehouse, checkpoint_root, trigger, max_files_per_trigger)
+        for c in consumers
+    ]
     if not trigger or "availableNow" in trigger:
         for q in queries:
             q.awaitTermination()

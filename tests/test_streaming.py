@@ -101,3 +101,14 @@ def test_reports_list_idle_consumers(spark, scratch):
     loads.run_consumers(spark, f"{scratch}/feed", warehouse, f"{scratch}/ck", loads.CONSUMERS[:2])
     assert {r.consumer: r.rows_read for r in loads.consumed_rows(warehouse).collect()} == {c.name: 0 for c in loads.CONSUMERS}
     assert {r.target: r.rows for r in loads.appended_rows(warehouse).collect()}["entity_metric"] == 0
+
+
+def test_bounded_batches_give_the_same_staging(spark, scratch):
+    land = f"{scratch}/land"
+    for i in range(5):
+        write(land, f"c{i}/tag.json", f'[{{"id": {i}, "name": "t{i}", "learned_by": []}}]')
+    one = run_ingest(spark, land, f"{scratch}/a", f"{scratch}/cka")
+    ingest.start_landing_ingest(spark, land, f"{scratch}/b", f"{scratch}/ckb", max_files_per_trigger=2).awaitTermination()
+    rows = staging_tables(Warehouse(spark, f"{scratch}/b")).collect()
+    assert sorted((r.stage, os.path.basename(r.filename), r.data) for r in rows) == one
+    assert Warehouse(spark, f"{scratch}/b").appended("stg_tag").select("batch_id").distinct().count() == 3
