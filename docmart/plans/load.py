@@ -32,19 +32,27 @@ def staged_insert_filter(spark: SparkSession, base: str) -> DataFrame:
     return shred.inserts_only(staged(spark, base)).select(*shred.STAGED_COLUMNS)
 
 
-def quarantined_rows(staged_rows: DataFrame) -> DataFrame:
-    """Insert rows of the dimension stages that the NOT NULL guard keeps out."""
-    candidates = shred.dimension_candidates(staged_rows)
+def rejected(candidates: DataFrame) -> DataFrame:
+    """Dimension candidates that fail the guard, with the reason."""
     return candidates.where(shred.rejected_reason().isNotNull()).select(
         "row_id", "stage", "filename", shred.rejected_reason().alias("reason")
     )
 
 
+def accepted(candidates: DataFrame) -> DataFrame:
+    """Dimension candidates that pass the guard, as ``(dimension, id, name)``."""
+    passing = candidates.where(F.col("id").isNotNull() & F.col("name").isNotNull())
+    return shred.require_not_null(passing.select("dimension", "id", "name"), ["id", "name"])
+
+
+def quarantined_rows(staged_rows: DataFrame) -> DataFrame:
+    """Insert rows of the dimension stages that the NOT NULL guard keeps out."""
+    return rejected(shred.dimension_candidates(staged_rows))
+
+
 def accepted_dimension_rows(staged_rows: DataFrame) -> DataFrame:
     """``(dimension, id, name)`` for every insert that passes the guard; no deduplication."""
-    candidates = shred.dimension_candidates(staged_rows)
-    accepted = candidates.where(F.col("id").isNotNull() & F.col("name").isNotNull())
-    return shred.require_not_null(accepted.select("dimension", "id", "name"), ["id", "name"])
+    return accepted(shred.dimension_candidates(staged_rows))
 
 
 def not_null_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -55,12 +63,20 @@ def not_null_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_dimensions(staged_rows: DataFrame, warehouse: Warehouse, batch_id: int) -> None:
-    """Append accepted rows to the five ``dim_*`` tables and rejects to ``quarantine``."""
-    rows = accepted_dimension_rows(staged_rows).select(
-        F.concat(F.lit("dim_"), F.col("dimension")).alias("table"), "id", "name"
-    )
-    warehouse.append(rows, None, batch_id)
-    warehouse.append(quarantined_rows(staged_rows), "quarantine", batch_id)
+    """Append accepted rows to the five ``dim_*`` tables and rejects to ``quarantine``.
+
+    The candidates (ids, names and lineage, without the document) are
+    extracted once and kept for both writes, so each document is parsed once.
+    """
+    candidates = shred.dimension_candidates(staged_rows).persist()
+    try:
+        rows = accepted(candidates).select(
+            F.concat(F.lit("dim_"), F.col("dimension")).alias("table"), "id", "name"
+        )
+        warehouse.append(rows, None, batch_id)
+        warehouse.append(rejected(candidates), "quarantine", batch_id)
+    finally:
+        candidates.unpersist()
 
 
 def load_dimension_tables(spark: SparkSession, base: str) -> DataFrame:

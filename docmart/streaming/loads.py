@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docmart.model import BRIDGES
 from docmart.operators import shred
-from docmart.plans.load import accepted_dimension_rows, load_bridge, quarantined_rows
+from docmart.plans.load import accepted, load_bridge, rejected
 from docmart.sources.storage import Warehouse
 from docmart.tables import make_folder
 
@@ -97,9 +97,10 @@ def load_batch(consumer: Consumer, batch: DataFrame, warehouse: Warehouse, batch
         if consumer.target in BRIDGES:
             load_bridge(rows, BRIDGES[consumer.target], warehouse, batch_id)
         else:
-            accepted = accepted_dimension_rows(rows).select("id", "name")
-            warehouse.append(accepted, consumer.target, batch_id)
-            warehouse.append(quarantined_rows(rows), f"quarantine_{consumer.name}", batch_id)
+            candidates = shred.dimension_candidates(rows).persist()
+            warehouse.append(accepted(candidates).select("id", "name"), consumer.target, batch_id)
+            warehouse.append(rejected(candidates), f"quarantine_{consumer.name}", batch_id)
+            candidates.unpersist()
         warehouse.append(log, f"consumed_{consumer.name}", batch_id)
     finally:
         rows.unpersist()
