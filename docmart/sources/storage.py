@@ -63,18 +63,21 @@ class Warehouse:
         needed, so later loads read marks instead of scanning the id column.
         """
         marks_name = f"{name}__id_marks"
-        marks = self.appended(marks_name)
         snapshot = self.snapshot(name)
-        if snapshot is not None and (marks is None or marks.where(F.col("batch_id") == -1).isEmpty()):
+        marks = self.appended(marks_name)
+        largest, has_snapshot_mark = 0, False
+        if marks is not None:
+            keep = F.lit(True) if exclude_batch is None else F.col("batch_id") != F.lit(exclude_batch)
+            row = marks.agg(
+                F.max(F.when(keep, F.col("max_id"))).alias("largest"),
+                F.max((F.col("batch_id") == -1).cast("int")).alias("has_snapshot"),
+            ).first()
+            largest, has_snapshot_mark = int(row.largest or 0), bool(row.has_snapshot)
+        if snapshot is not None and not has_snapshot_mark:
             top = snapshot.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("max_id"))
             self.append(top, marks_name, -1)
-            marks = self.appended(marks_name)
-        if marks is None:
-            return 0
-        if exclude_batch is not None:
-            marks = marks.where(F.col("batch_id") != F.lit(exclude_batch))
-        value = marks.agg(F.max("max_id")).first()[0]
-        return int(value) if value is not None else 0
+            largest = max(largest, int(self.appended(marks_name).where("batch_id = -1").first().max_id))
+        return largest
 
     def record_largest_id(self, name: str, batch_id: int) -> None:
         """Record the largest id of batch ``batch_id`` of ``name`` (read from that batch only)."""
