@@ -95,21 +95,18 @@ def _named_links(bridge: DataFrame, key: str, dim: DataFrame, label: str) -> Dat
     )
 
 
-def dense_matrix(
+def chain_counts(
     dim_category: DataFrame,
     entity_category: DataFrame,
     dim_entity: DataFrame,
     entity_cohort: DataFrame,
     dim_cohort: DataFrame,
 ) -> DataFrame:
-    """Chains category - bridge - entity - bridge - cohort per name pair, zero-filled.
+    """Chains category - bridge - entity - bridge - cohort per name pair that has any.
 
     The count of chains for an entity factorises into (category links) x
     (cohort links) x (dimension rows of the entity), so both bridges are
     reduced to one row per entity and name before the entity-level join.
-    The zero fill is the full grid of distinct category and cohort names;
-    that grid *is* the output, and both name sets come from the small,
-    fixed dimensions.
     """
     categories = _named_links(entity_category, "category_id", dim_category, "category")
     cohorts = _named_links(entity_cohort, "cohort_id", dim_cohort, "cohort")
@@ -117,19 +114,39 @@ def dense_matrix(
         F.count(F.lit(1)).alias("entity_rows")
     )
     chains: Column = F.col("category_links") * F.col("cohort_links") * F.col("entity_rows")
-    counts = (
+    return (
         categories.join(cohorts, "entity_id")
         .join(entity_rows, "entity_id")
         .groupBy("category", "cohort")
         .agg(F.sum(chains).alias("entity_count"))
     )
-    grid = (
+
+
+def name_grid(dim_category: DataFrame, dim_cohort: DataFrame) -> DataFrame:
+    """Every pair of a distinct category name and a distinct cohort name.
+
+    The grid *is* the zero-filled mart's set of rows; both name sets come
+    from the small, fixed dimensions.
+    """
+    return (
         dim_category.select(F.col("name").alias("category"))
         .distinct()
         .crossJoin(dim_cohort.select(F.col("name").alias("cohort")).distinct())
     )
+
+
+def dense_matrix(
+    dim_category: DataFrame,
+    entity_category: DataFrame,
+    dim_entity: DataFrame,
+    entity_cohort: DataFrame,
+    dim_cohort: DataFrame,
+) -> DataFrame:
+    """Entity chains for every category and cohort name pair, zero-filled by a left join."""
+    counts = chain_counts(dim_category, entity_category, dim_entity, entity_cohort, dim_cohort)
     return (
-        grid.join(counts, ["category", "cohort"], "left")
+        name_grid(dim_category, dim_cohort)
+        .join(counts, ["category", "cohort"], "left")
         .select(
             "category",
             "cohort",
@@ -142,3 +159,30 @@ def dense_matrix(
 def top_k(df: DataFrame, order: list[Column], k: int = 10) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as one bounded top-k per partition."""
     return df.orderBy(*order).limit(k)
+
+
+def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows of ``a`` or ``b`` once each (SQL ``UNION``); ``unionByName`` alone keeps duplicates."""
+    return a.unionByName(b).distinct()
+
+
+def dense_matrix_by_union(
+    dim_category: DataFrame,
+    entity_category: DataFrame,
+    dim_entity: DataFrame,
+    entity_cohort: DataFrame,
+    dim_cohort: DataFrame,
+) -> DataFrame:
+    """The dense matrix zero-filled the other way: real counts UNION a zero grid, then ``max``.
+
+    Equal to :func:`dense_matrix` because counts are never negative; kept for
+    SQL users who write the fill this way, and to check the join form against.
+    """
+    real = chain_counts(dim_category, entity_category, dim_entity, entity_cohort, dim_cohort)
+    grid = name_grid(dim_category, dim_cohort).withColumn("entity_count", F.lit(0).cast("bigint"))
+    return (
+        union_distinct(real, grid)
+        .groupBy("category", "cohort")
+        .agg(F.max("entity_count").alias("entity_count"))
+        .orderBy("category", "cohort")
+    )
