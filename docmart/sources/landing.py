@@ -103,3 +103,14 @@ def read_landing_folder(spark, folder: str) -> DataFrame:
         .text(folder)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
     )
+
+
+def read_json_array_files(spark, folder: str) -> DataFrame:
+    """One row per element of every valid JSON-array file below ``folder``.
+
+    Columns: ``path``, ``position``, ``element`` (compact JSON text) and
+    ``doc``, the element parsed into a variant for ``variant_get`` access.
+    Files whose body is not one JSON array give no rows; see :func:`bad_files`.
+    """
+    files = read_landing_folder(spark, folder)
+    return array_elements(files).withColumn("doc", F.parse_json(F.col("element")))

@@ -35,3 +35,19 @@ def test_rewrite_replaces_only_that_collection(spark, scratch):
     write_json_arrays(spark.createDataFrame([("tag", 3)], "collection string, id bigint"), scratch)
     back = read_json_arrays(spark, scratch, "id BIGINT").collect()
     assert sorted((r.collection, r.id) for r in back) == [("entity", 2), ("tag", 3)]
+
+
+def test_array_files_as_variant_rows(spark, scratch):
+    # Made-up landing files: one valid array and one truncated body.
+    os.makedirs(f"{scratch}/c1", exist_ok=True)
+    with open(f"{scratch}/c1/tag.json", "w", encoding="utf-8") as out:
+        out.write('[{"id": 3, "name": "a"}, {"id": "4", "name": "b"}]')
+    with open(f"{scratch}/c1/metric.json", "w", encoding="utf-8") as out:
+        out.write('[{"id": 1}')
+    from docmart.functions import json_values as jv
+    from docmart.sources.landing import read_json_array_files
+
+    rows = read_json_array_files(spark, scratch).select(
+        "position", jv.integer_at(F.col("doc"), "$.id").alias("id")
+    ).collect()
+    assert sorted(map(tuple, rows)) == [(0, 3), (1, 4)]
