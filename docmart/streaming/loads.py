@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docmart.model import BRIDGES
+from docmart.model import BRIDGES, STAGE_DIMENSION
 from docmart.operators import shred
-from docmart.plans.load import accepted, load_bridge, rejected
+from docmart.plans.load import accepted, latest_dimension_changes, load_bridge, merge_latest, rejected
 from docmart.sources.storage import Warehouse
 from docmart.tables import make_folder
 
@@ -215,3 +215,50 @@ def tag_member_counts(spark: SparkSession, table_root: str) -> DataFrame:
     updates = Warehouse(spark, table_root).appended("tag_member_counts")
     return updates.groupBy("tag_id").agg(F.max_by("learners", "batch_id").alias("learners"))
 
+
+
+def start_dimension_merge(
+    spark: SparkSession, feed_dir: str, state_root: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the keyed latest-name dimensions current as the change feed arrives.
+
+    The five dimension stages are read as one stream.  Micro-batch ``n``
+    merges its changes into the newest state version older than ``n`` and
+    writes the result as ``version=n``; a replayed batch rewrites its own
+    version from the same input, so the state never double-applies a batch.
+    """
+    feeds = [change_feed(spark, feed_dir, stage) for stage in STAGE_DIMENSION]
+    feed = feeds[0]
+    for other in feeds[1:]:
+        feed = feed.unionByName(other)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        state = latest_state(spark, state_root, before=batch_id)
+        merged = merge_latest(state, latest_dimension_changes(batch))
+        merged.write.mode("overwrite").parquet(f"{state_root}/version={batch_id}")
+
+    return (
+        feed.writeStream.foreachBatch(merge_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def latest_state(spark: SparkSession, state_root: str, before: int | None = None) -> DataFrame | None:
+    """The newest state version (older than ``before`` when given), or None."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(state_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            number = int(name.split("=", 1)[1])
+            if before is None or number < before:
+                versions.append(number)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{state_root}/version={max(versions)}")

@@ -112,3 +112,23 @@ def test_bounded_batches_give_the_same_staging(spark, scratch):
     rows = staging_tables(Warehouse(spark, f"{scratch}/b")).collect()
     assert sorted((r.stage, os.path.basename(r.filename), r.data) for r in rows) == one
     assert Warehouse(spark, f"{scratch}/b").appended("stg_tag").select("batch_id").distinct().count() == 3
+
+
+def test_streaming_merge_equals_batch_merge(spark, scratch):
+    from docmart.plans.load import current_names, latest_dimension_changes, merge_latest
+
+    feed, state, ck = f"{scratch}/feed", f"{scratch}/state", f"{scratch}/ck"
+    chunks = [
+        feed_rows(spark, [('{"id": 1, "name": "a"}', "stg_tag", "INSERT"), ('{"id": 2, "name": "b"}', "stg_metric", "INSERT")], 0),
+        feed_rows(spark, [('{"id": 1, "name": "a2"}', "stg_tag", "INSERT"), ('{"id": 2}', "stg_metric", "DELETE")], 1),
+        feed_rows(spark, [('{"id": 1, "name": "old"}', "stg_tag", "INSERT")], -5),
+    ]
+    for chunk in chunks:
+        loads.write_feed(chunk, feed)
+        loads.start_dimension_merge(spark, feed, state, ck).awaitTermination()
+    loads.start_dimension_merge(spark, feed, state, ck).awaitTermination()
+    whole = chunks[0].unionByName(chunks[1]).unionByName(chunks[2])
+    batch = current_names(merge_latest(None, latest_dimension_changes(whole))).collect()
+    streamed = current_names(loads.latest_state(spark, state)).collect()
+    assert sorted(map(tuple, streamed)) == sorted(map(tuple, batch))
+    assert [(r.dimension, r.id, r.name) for r in streamed] == [("tag", 1, "a2")]
