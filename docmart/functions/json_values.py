@@ -63,11 +63,6 @@ def array_at(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "array<variant>")
 
 
-def is_json_object(doc: Column) -> Column:
-    """True when a parsed document is a JSON object."""
-    return F.try_variant_get(doc, "$", "map<string,variant>").isNotNull()
-
-
 def single_value_count(text: Column) -> Column:
     """How many comma-separated JSON values ``text`` holds, NULL when it is not JSON.
 
