@@ -16,7 +16,7 @@ from docmart.functions.urls import url_id_regex, url_id_segment
 from docmart.model import SLIM_SPECS
 from docmart.operators.slim import slim
 from docmart.sources import catalog
-from docmart.sources.json_files import read_json_arrays, write_json_arrays
+from docmart.sources.json_files import document_json, read_json_arrays, write_json_arrays, write_json_texts
 from docmart.tables import read_table, run_folder
 
 LANDED_COLLECTIONS = ("entity", "tag", "entity-family")
@@ -101,10 +101,20 @@ def slim_family_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def land_documents(documents: DataFrame, root: str, collections: tuple[str, ...]) -> None:
-    """Slim each collection's documents and land them as JSON-array files below ``root``."""
+    """Slim each collection's documents and land them all as JSON-array files in one write.
+
+    The collections have different shapes, so each is serialised to JSON text
+    first; the union then shares one scan of ``documents`` (Spark reuses the
+    identical exchange of every branch) and one checkpointed write.
+    """
+    parts = []
     for collection in collections:
         docs = slim_documents(documents, collection)
-        write_json_arrays(docs.select(F.lit(collection).alias("collection"), "*"), root)
+        parts.append(docs.select(F.lit(collection).alias("collection"), document_json(docs.columns).alias("doc")))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    write_json_texts(rows, root)
 
 
 def landed_counts(spark: SparkSession, root: str) -> DataFrame:
