@@ -26,8 +26,22 @@ LISTING_SCHEMA = (
 )
 
 
-def _is_one_object(body: Column) -> Column:
-    return (jv.single_value_count(body) == 1) & body.rlike(r"^\s*\{")
+def _wrapped(body: Column) -> Column:
+    """The body parsed inside brackets: one parse both validates and reads it.
+
+    Spark's parser stops after the first complete value; inside brackets,
+    trailing content is a syntax error, and a second value shows as ``$[1]``.
+    """
+    return jv.parse(F.concat(F.lit("["), body, F.lit("]")))
+
+
+def _is_one_object(body: Column, wrapped: Column) -> Column:
+    return (
+        wrapped.isNotNull()
+        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+        & F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
+        & body.rlike(r"^\s*\{")
+    )
 
 
 def listing_pages(responses: DataFrame, with_results: bool = True) -> DataFrame:
@@ -35,13 +49,11 @@ def listing_pages(responses: DataFrame, with_results: bool = True) -> DataFrame:
 
     Adds ``page`` (the parsed body with :data:`LISTING_SCHEMA`).
     """
-    pages = responses.where(
-        (F.col("kind") == F.lit("list")) & (F.col("status") == F.lit(200)) & _is_one_object(F.col("body"))
-    ).withColumn("page", F.from_json(F.col("body"), LISTING_SCHEMA))
-    if not with_results:
-        return pages
-    has_results = F.try_variant_get(jv.parse(F.col("body")), "$.results", "array<variant>").isNotNull()
-    return pages.where(has_results)
+    wrapped = _wrapped(F.col("body"))
+    ok = (F.col("kind") == F.lit("list")) & (F.col("status") == F.lit(200)) & _is_one_object(F.col("body"), wrapped)
+    if with_results:
+        ok = ok & F.try_variant_get(wrapped, "$[0].results", "array<variant>").isNotNull()
+    return responses.where(ok).withColumn("page", F.from_json(F.col("body"), LISTING_SCHEMA))
 
 
 def manifest(responses: DataFrame) -> DataFrame:
@@ -85,19 +97,24 @@ def collection_counts(responses: DataFrame) -> DataFrame:
 
 def detail_responses(responses: DataFrame) -> DataFrame:
     """Detail rows with ``good`` (usable document), ``doc_id`` and ``doc_name`` added."""
-    details = responses.where(F.col("kind") == F.lit("detail"))
-    doc = jv.parse(F.col("body"))
-    id_text = F.to_json(jv.field(doc, "$.id"))
+    details = responses.where(F.col("kind") == F.lit("detail")).withColumn(
+        "_wrapped", _wrapped(F.col("body"))
+    )
+    wrapped = F.col("_wrapped")
+    id_text = F.to_json(jv.field(wrapped, "$[0].id"))
     doc_id = F.when(id_text.rlike(r"^-?[0-9]+$"), id_text.try_cast("bigint"))
-    doc_name = jv.text_at(doc, "$.name")
+    doc_name = jv.text_at(wrapped, "$[0].name")
     good = (
         (F.col("status") == F.lit(200))
-        & F.coalesce(_is_one_object(F.col("body")), F.lit(False))
+        & F.coalesce(_is_one_object(F.col("body"), wrapped), F.lit(False))
         & doc_id.isNotNull()
         & doc_name.isNotNull()
     )
-    return details.withColumn("doc_id", doc_id).withColumn("doc_name", doc_name).withColumn(
-        "good", F.coalesce(good, F.lit(False))
+    return (
+        details.withColumn("doc_id", doc_id)
+        .withColumn("doc_name", doc_name)
+        .withColumn("good", F.coalesce(good, F.lit(False)))
+        .drop("_wrapped")
     )
 
 
