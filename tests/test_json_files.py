@@ -51,3 +51,13 @@ def test_array_files_as_variant_rows(spark, scratch):
         "position", jv.integer_at(F.col("doc"), "$.id").alias("id")
     ).collect()
     assert sorted(map(tuple, rows)) == [(0, 3), (1, 4)]
+
+
+def test_files_stay_near_the_record_bound(spark, scratch):
+    df = spark.range(0, 5000, numPartitions=6).selectExpr("'tag' AS collection", "id")
+    write_json_arrays(df, scratch, records_per_file=500)
+    sizes = []
+    for f in glob.glob(os.path.join(scratch, "collection=tag", "*.tag.json")):
+        with open(f, encoding="utf-8") as handle:
+            sizes.append(len(json.loads(handle.read())))
+    assert sum(sizes) == 5000 and len(sizes) == 10 and max(sizes) <= 2 * 500

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from docmart.model import BRIDGES
@@ -42,3 +44,11 @@ def load_bridge_pairs(spark, base):
 
     rows = bridge_rows(staged(spark, base), BRIDGES["entity_tag"]).collect()
     return sorted((r.entity_id, r.tag_id) for r in rows)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.integers(0, 400), st.integers(1, 9), st.integers(0, 10**12))
+def test_ids_are_dense_for_any_partitioning(spark, rows, partitions, start):
+    df = spark.range(0, rows, numPartitions=partitions)
+    ids = sorted(r.id for r in with_surrogate_ids(df.withColumnRenamed("id", "v"), start, materialise=False).collect())
+    assert ids == list(range(start + 1, start + rows + 1))
