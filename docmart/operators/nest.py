@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docmart.tables import ensure_checkpoint_dir
+
 
 def nest_children(
     parents: DataFrame,
@@ -26,13 +28,18 @@ def nest_children(
     """Documents ``(id, name, <array_name>)``; ``element`` builds one array element from a child row.
 
     ``parents`` has ``id`` and ``name``; ``children`` has ``parent_key`` and
-    ``child_key``, and ``element`` may refer to ``child_key``.
+    ``child_key``, and ``element`` may refer to ``child_key``.  Children are
+    spread over a parent's parts by row position, not by key, so even many
+    copies of one child fill bounded parts; the children are checkpointed
+    first so that positions are the same if a task is retried.
     """
+    ensure_checkpoint_dir(children.sparkSession)
+    children = children.checkpoint(eager=True).withColumn("_position", F.monotonically_increasing_id())
     per_parent = children.groupBy(parent_key).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(max_children))).cast("bigint").alias("_parts")
     )
     kids = children.join(per_parent, parent_key).withColumn(
-        "_part", F.pmod(F.xxhash64(F.col(child_key)), F.col("_parts"))
+        "_part", F.pmod(F.xxhash64(F.col("_position")), F.col("_parts"))
     )
     grouped = kids.groupBy(parent_key, "_part").agg(F.collect_list(element).alias(array_name))
     joined = parents.select("id", "name").join(
