@@ -10,6 +10,9 @@ The package is organised by what the code does:
 * ``plans``      whole jobs over a folder of tables: crawl, ingest, load,
                  refresh, publish.
 * ``streaming``  the same loads as restartable Structured Streaming queries.
+
+``python -m docmart --list`` names every job; ``python -m docmart JOB FOLDER``
+runs one over a folder of tables.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
