@@ -48,3 +48,22 @@ def test_slim_matches_python(spark, small, collection):
     expected = sorted((json.dumps(project(json.loads(b), collection), sort_keys=True) for b in bodies))
     got = crawl.slim_documents(docs, collection).collect()
     assert sorted(json.dumps(as_plain(r), sort_keys=True) for r in got) == expected
+
+
+def test_category_and_plain_specs_on_made_up_bodies(spark):
+    from docmart.model import SLIM_SPECS, SlimSpec
+    from docmart.operators.slim import slim
+
+    # Made-up detail bodies; the second member URL lacks its trailing slash.
+    body = json.dumps({
+        "id": 3, "name": "cinder", "extra": {"a": 1},
+        "members": [{"entity": {"name": "e1", "url": "https://h/api/v2/entity/11/"}, "slot": 1},
+                    {"entity": {"name": "e2", "url": "https://h/api/v2/entity/12"}}],
+    })
+    df = spark.createDataFrame([(body,), ('{"id": 4, "name": "aim", "power": 9}',)], "body string")
+    row = slim(df.limit(1), SLIM_SPECS["category"]).first()
+    assert as_plain(row) == {"id": 3, "name": "cinder", "members": [{"entity": {"id": 11}}, {"entity": {"id": None}}]}
+    plain = slim(df, SLIM_SPECS["metric"]).collect()
+    assert sorted((r.id, r.name) for r in plain) == [(3, "cinder"), (4, "aim")]
+    with pytest.raises(ValueError):
+        slim(df, SlimSpec("bad", "id BIGINT, name STRING, url STRING"))
