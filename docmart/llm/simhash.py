@@ -13,7 +13,6 @@ pair, and the bit distance is then checked.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from itertools import combinations, repeat
 
 import numpy as np
@@ -66,8 +65,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, "doc_id long, fp long")
 
 
-@cache
-def _patterns() -> tuple[np.ndarray, np.ndarray]:
+def error_patterns() -> tuple[np.ndarray, np.ndarray]:
     """For each of the 2,048 syndromes, the up to six error patterns of at most 4 bits, and their number."""
     found: list[list[int]] = [[] for _ in range(2048)]
     for weight in range(5):
@@ -88,16 +86,17 @@ def _syndrome(words: np.ndarray) -> np.ndarray:
     return rest
 
 
-def segment_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def segment_keys(words: np.ndarray, patterns: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Indices (the leading 12 bits) of the codewords within 4 bits of each word, and how many there are."""
-    table, count = _patterns()
+    table, count = patterns
     s = _syndrome(words)
     return (words[:, None] ^ table[s]) >> 11, count[s]
 
 
-def bucket_keys(fps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def bucket_keys(fps: np.ndarray, patterns: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """All keys of each fingerprint as (row, key): one codeword index for each of two segments."""
-    parts = [segment_keys((fps >> np.uint64(at) & np.uint64((1 << n) - 1)).astype(np.int64)) for at, n in SEGMENTS]
+    words = [(fps >> np.uint64(at) & np.uint64((1 << n) - 1)).astype(np.int64) for at, n in SEGMENTS]
+    parts = [segment_keys(w, patterns) for w in words]
     rows, keys = [], []
     for pair, (i, j) in enumerate(combinations(range(3), 2)):
         (a, na), (b, nb) = parts[i], parts[j]
@@ -111,6 +110,7 @@ def bucket_keys(fps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _bucket_rows(nodes: DataFrame, split: dict[int, int]) -> DataFrame:
     """One row per fingerprint and key; a key in ``split`` is cut into that many blocks, met pair by pair."""
+    patterns = error_patterns()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -118,7 +118,7 @@ def _bucket_rows(nodes: DataFrame, split: dict[int, int]) -> DataFrame:
                 batch = whole.slice(at, 4096)
                 ids = batch.column(0).to_numpy()
                 fps = batch.column(1).to_numpy().view(np.uint64)
-                row, key = bucket_keys(fps)
+                row, key = bucket_keys(fps, patterns)
                 if split:
                     hot = np.isin(key, np.fromiter(split, np.int64))
                     more = [
