@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -202,21 +202,22 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, features_kept:
     return model
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every document; null and empty texts get the lowest score."""
+def scorer(model: ToxicityModel) -> Callable[[Column | str], Column]:
+    """A column function that gives a text's score; null and empty texts get the lowest one."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[str, float] = {}
         for batch in batches:
             values = []
-            for text in batch.column(1):
+            for text in batch:
                 marks, length = _marks(text.as_py() or "", known, model)
                 values.append(model.probability(model.evidence(marks, length)))
                 if len(known) > 1_000_000:
                     known.clear()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.float64())], ["doc_id", "score"])
+            yield pa.array(values, pa.float64())
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return run
 
 
 def held_out(doc_id: Column) -> Column:
@@ -228,7 +229,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels outside the held-out quarter."""
     docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
     model = fit(docs, labels.where(~held_out(F.col("doc_id"))))
-    return score(docs, model).select(
+    return docs.select("doc_id", scorer(model)("text").alias("score")).select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
         "score",
