@@ -1,8 +1,10 @@
 """Column expressions that read JSON text with the warehouse's cast rules.
 
-Everything here is a built-in Spark expression (``try_parse_json``,
-``try_variant_get``, ``json_array_length``, ``from_json``), so it runs inside
-whole-stage code generation and never leaves the JVM.
+Everything here is a built-in Spark expression (``from_json``,
+``try_variant_get``, ``json_array_length``), so it never leaves the JVM.
+Documents are read field by field, with one variant for each scalar and each array
+element: a variant holds at most 128 MB, and one for a whole document would lose
+the longest ones.
 
 Cast rules, shared by every load:
 
@@ -18,14 +20,46 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A JSON integer literal, and a JSON string holding only ASCII digits.
-_JSON_INTEGER = r"^-?[0-9]+$"
+# A JSON string holding only ASCII digits.
 _JSON_DIGIT_STRING = r'^"([0-9]+)"$'
 
 
-def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; invalid text gives NULL."""
-    return F.try_parse_json(text)
+def is_one_value(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value; NULL text is not.
+
+    Spark's JSON readers stop after the first complete value.  Inside brackets,
+    trailing text is an error or a second element, unless it closes the bracket
+    itself; inside braces, that is an error too.
+    """
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    members = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))))
+    return F.coalesce((elements == 1) & (members == 1), F.lit(False))
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON object."""
+    return F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)) & is_one_value(text)
+
+
+def document(text: Column, scalars: list[str], arrays: list[str] | tuple[str, ...] = ()) -> Column:
+    """The named top-level fields of one JSON object as a struct; NULL for any other text.
+
+    ``scalars`` become variants, ``arrays`` become ``array<variant>``.
+    """
+    kinds = dict.fromkeys(scalars, "VARIANT") | dict.fromkeys(arrays, "ARRAY<VARIANT>")
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in kinds.items())
+    return F.when(is_one_object(text), F.from_json(text, schema))
+
+
+def at(doc: Column, path: str) -> Column:
+    """What a struct from :func:`document` holds at ``path`` (``$.a.b`` syntax)."""
+    first, _, rest = path.removeprefix("$.").partition(".")
+    return field(doc[first], f"$.{rest}") if rest else doc[first]
+
+
+def top_level(path: str) -> str:
+    """The top-level key of a ``$.a.b`` path."""
+    return path.removeprefix("$.").partition(".")[0]
 
 
 def field(doc: Column, path: str) -> Column:
@@ -33,12 +67,15 @@ def field(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "variant")
 
 
+def json_integer(value: Column) -> Column:
+    """A variant scalar as BIGINT when it is a JSON integer (``5.0`` is none), else NULL."""
+    return F.when(F.schema_of_variant(value) == F.lit("BIGINT"), F.try_variant_get(value, "$", "bigint"))
+
+
 def as_integer(value: Column) -> Column:
     """A variant scalar as BIGINT under the integer cast rule."""
-    text = F.to_json(value)
-    return F.when(text.rlike(_JSON_INTEGER), text.try_cast("bigint")).otherwise(
-        F.regexp_extract(text, _JSON_DIGIT_STRING, 1).try_cast("bigint")
-    )
+    digits = F.regexp_extract(F.to_json(value), _JSON_DIGIT_STRING, 1)
+    return F.coalesce(json_integer(value), digits.try_cast("bigint"))
 
 
 def as_text(value: Column) -> Column:
@@ -58,31 +95,14 @@ def text_at(doc: Column, path: str) -> Column:
     return as_text(field(doc, path))
 
 
-def array_at(doc: Column, path: str) -> Column:
-    """Array at ``path`` as ``array<variant>``; NULL when missing or not an array."""
-    return F.try_variant_get(doc, path, "array<variant>")
-
-
-def single_value_count(text: Column) -> Column:
-    """How many comma-separated JSON values ``text`` holds, NULL when it is not JSON.
-
-    Spark's JSON readers stop after the first complete value, so ``[1][2]``
-    would pass as ``[1]``.  Wrapping the text in brackets turns trailing
-    content into a syntax error, and ``json_array_length`` counts the
-    top-level values without building them.
-    """
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-
-
 def array_body_status(text: Column) -> Column:
     """``'ok'`` for exactly one JSON array, else ``'not_array'`` or ``'invalid_json'``.
 
     Surrounding white space is ignored.  ``'not_array'`` is one valid JSON value
     that is not an array, such as a bare object.
     """
-    n = single_value_count(text)
     return (
-        F.when(n.isNull() | (n != 1), F.lit("invalid_json"))
+        F.when(~is_one_value(text), F.lit("invalid_json"))
         .when(text.rlike(r"^\s*\["), F.lit("ok"))
         .otherwise(F.lit("not_array"))
     )
@@ -96,7 +116,7 @@ def array_elements(text: Column) -> Column:
     Only call this on bodies whose :func:`array_body_status` is ``'ok'``.
     """
     raw = F.from_json(text, "array<string>")
-    typed = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    typed = F.from_json(text, "array<variant>")
     return F.transform(
         F.arrays_zip(raw.alias("raw"), typed.alias("typed")),
         lambda e: F.when(e["raw"].isNull(), F.lit("null"))

@@ -11,30 +11,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docmart.tables import ensure_checkpoint_dir
+
 
 def orphan_keys(bridge: DataFrame, table: str, other_key: str, entity_ids: DataFrame, other_ids: DataFrame) -> DataFrame:
     """Bridge rows whose entity id or second key has no dimension row.
 
-    ``entity_ids`` and ``other_ids`` are the id columns of the dimensions;
-    they are reduced to distinct ids before the joins, so a repeated
-    dimension row cannot multiply bridge rows.
+    Missing keys are found among the bridge's distinct keys, which combine map-side
+    however often a hot key occurs.  They are checkpointed, so the bridge then joins a
+    stored table of unique keys: small ones are broadcast, and for larger ones adaptive
+    execution can split a hot key over tasks.
     """
-    entities = entity_ids.select(F.col("id").alias("_eid")).distinct().withColumn("_has_entity", F.lit(True))
-    others = other_ids.select(F.col("id").alias("_oid")).distinct().withColumn("_has_other", F.lit(True))
-    joined = (
-        bridge.select("id", "entity_id", F.col(other_key).alias("other_id"))
-        .join(entities, F.col("entity_id") == F.col("_eid"), "left")
-        .join(others, F.col("other_id") == F.col("_oid"), "left")
+    ensure_checkpoint_dir(bridge.sparkSession)
+    rows = bridge.select("id", "entity_id", F.col(other_key).alias("other_id"))
+
+    def missing(column: str, ids: DataFrame, flag: str) -> DataFrame:
+        known = ids.select(F.col("id").alias(column))
+        return rows.select(column).distinct().join(known, column, "left_anti").checkpoint().withColumn(flag, F.lit(True))
+
+    joined = rows.join(missing("entity_id", entity_ids, "_no_entity"), "entity_id", "left").join(
+        missing("other_id", other_ids, "_no_other"), "other_id", "left"
     )
-    no_entity = F.col("_has_entity").isNull()
-    no_other = F.col("_has_other").isNull()
-    missing = (
+    no_entity, no_other = F.col("_no_entity").isNotNull(), F.col("_no_other").isNotNull()
+    reason = (
         F.when(no_entity & no_other, F.lit("both"))
         .when(no_entity, F.lit("entity"))
         .when(no_other, F.lit("other"))
     )
     return joined.where(no_entity | no_other).select(
-        F.lit(table).alias("bridge"), "id", "entity_id", "other_id", missing.alias("missing")
+        F.lit(table).alias("bridge"), "id", "entity_id", "other_id", reason.alias("missing")
     )
 
 

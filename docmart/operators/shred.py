@@ -1,8 +1,8 @@
 """Shred staged documents into dimension and bridge rows.
 
-Staging rows carry the document as JSON text in ``data``.  It is parsed once
-into a variant, and every field is read from that variant with the cast rules
-of :mod:`docmart.functions.json_values`.  A bridge is a ``LATERAL`` explode of
+Staging rows carry the document as JSON text in ``data``.  Only the fields that a
+table needs are parsed, with the cast rules of
+:mod:`docmart.functions.json_values`.  A bridge is a ``LATERAL`` explode of
 one array of the document; nothing here shuffles, so a load is a single
 pipelined stage from the staging scan to the write.
 """
@@ -25,12 +25,12 @@ def inserts_only(staged: DataFrame) -> DataFrame:
 
 def id_name(doc: Column) -> tuple[Column, Column]:
     """Top-level ``id`` (integer rule) and ``name`` (text rule) of a parsed document."""
-    return jv.integer_at(doc, "$.id").alias("id"), jv.text_at(doc, "$.name").alias("name")
+    return jv.as_integer(doc["id"]).alias("id"), jv.as_text(doc["name"]).alias("name")
 
 
 def extract_id_name(staged: DataFrame) -> DataFrame:
     """``(row_id, stage, action, id, name)`` for every staged row, any action."""
-    doc = jv.parse(F.col("data"))
+    doc = jv.document(F.col("data"), ["id", "name"])
     staged_id, staged_name = id_name(doc)
     return staged.select("row_id", "stage", "action", staged_id, staged_name)
 
@@ -39,7 +39,7 @@ def dimension_candidates(staged: DataFrame) -> DataFrame:
     """Insert rows of the dimension stages with ``dimension``, ``id`` and ``name`` extracted."""
     stage_to_dim = F.create_map(*[F.lit(x) for kv in STAGE_DIMENSION.items() for x in kv])
     rows = inserts_only(staged).where(F.col("stage").isin(list(STAGE_DIMENSION)))
-    doc = jv.parse(F.col("data"))
+    doc = jv.document(F.col("data"), ["id", "name"])
     staged_id, staged_name = id_name(doc)
     return rows.select(
         stage_to_dim[F.col("stage")].alias("dimension"),
@@ -79,13 +79,13 @@ def bridge_candidates(staged: DataFrame, spec: BridgeSpec) -> DataFrame:
     Rows are not filtered for NULL keys here; see :func:`bridge_rows`.
     """
     rows = inserts_only(staged).where(F.col("stage") == F.lit(spec.stage))
-    doc = jv.parse(F.col("data"))
-    parent = [jv.integer_at(doc, path).alias(name) for name, path in spec.parent]
+    doc = jv.document(F.col("data"), [jv.top_level(path) for _, path in spec.parent], [jv.top_level(spec.array)])
+    parent = [jv.as_integer(jv.at(doc, path)).alias(name) for name, path in spec.parent]
     keep = [F.col(name) for name, _ in spec.parent]
     # The parent keys and the array are projected before the explode: in one
     # projection with the generator, the keys would be evaluated above it,
     # re-parsing the whole document once per element.
-    arrays = rows.select(*parent, jv.array_at(doc, spec.array).alias("_elements"))
+    arrays = rows.select(*parent, jv.at(doc, spec.array).alias("_elements"))
     exploded = arrays.select(*keep, F.explode("_elements").alias("_element"))
     element = [jv.integer_at(F.col("_element"), path).alias(name) for name, path in spec.element]
     return exploded.select(*keep, *element).select(*spec.columns)

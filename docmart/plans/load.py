@@ -8,6 +8,8 @@ wrote, read back from storage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,7 +68,7 @@ def load_dimensions(staged_rows: DataFrame, warehouse: Warehouse, batch_id: int)
     """Append accepted rows to the five ``dim_*`` tables and rejects to ``quarantine``.
 
     The candidates (ids, names and lineage, without the document) are
-    extracted once and kept for both writes, so each document is parsed once.
+    extracted once and kept for both writes.
     """
     candidates = shred.dimension_candidates(staged_rows).persist()
     try:
@@ -83,15 +85,11 @@ def load_dimension_tables(spark: SparkSession, base: str) -> DataFrame:
     """Shred staged inserts into the five dimension tables; return what was appended."""
     warehouse = Warehouse(spark, run_folder(spark, "dimensions"))
     load_dimensions(staged(spark, base), warehouse, 0)
-    parts = []
-    for dim in STAGE_DIMENSION.values():
-        table = warehouse.appended(f"dim_{dim}")
-        if table is not None:
-            parts.append(table.select(F.lit(dim).alias("dimension"), "id", "name"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tables = [
+        warehouse.appended(f"dim_{dim}").select(F.lit(dim).alias("dimension"), "id", "name")
+        for dim in STAGE_DIMENSION.values()
+    ]
+    return reduce(DataFrame.unionByName, tables)
 
 
 def load_bridge(
@@ -154,7 +152,7 @@ def latest_dimension_changes(staged_rows: DataFrame) -> DataFrame:
     rows = staged_rows.where(
         F.col("stage").isin(list(STAGE_DIMENSION)) & F.col("action").isin("INSERT", "DELETE")
     )
-    doc = jv.parse(F.col("data"))
+    doc = jv.document(F.col("data"), ["id", "name"])
     staged_id, staged_name = shred.id_name(doc)
     changes = rows.select(
         stage_to_dim[F.col("stage")].alias("dimension"),
@@ -189,22 +187,17 @@ def current_names(state: DataFrame) -> DataFrame:
 def merge_dimension_latest(spark: SparkSession, base: str) -> DataFrame:
     """Upsert staged changes into keyed dimensions and return the current names.
 
-    The state is written as a new version each merge; the merge is then run a
-    second time over the same changes and must give the same state.
+    The merged state is written to a folder of its own, from which later merges go on.
     """
     folder = run_folder(spark, "dimension-latest")
-    changes = latest_dimension_changes(staged(spark, base))
-    first = merge_latest(None, changes)
-    first.write.mode("overwrite").parquet(f"{folder}/version=1")
-    state = spark.read.parquet(f"{folder}/version=1")
-    merge_latest(state, changes).write.mode("overwrite").parquet(f"{folder}/version=2")
-    return current_names(spark.read.parquet(f"{folder}/version=2"))
+    merge_latest(None, latest_dimension_changes(staged(spark, base))).write.parquet(f"{folder}/version=1")
+    return current_names(spark.read.parquet(f"{folder}/version=1"))
 
 
 def staged_new_entities(spark: SparkSession, base: str) -> DataFrame:
     """Entity ids arriving in staging that ``dim_entity`` does not hold yet."""
     rows = shred.inserts_only(staged(spark, base)).where(F.col("stage") == "stg_entity")
-    doc = jv.parse(F.col("data"))
+    doc = jv.document(F.col("data"), ["id", "name"])
     staged_id, staged_name = shred.id_name(doc)
     entities = rows.select(staged_id, staged_name, "amnd_date", "row_id").where(
         F.col("id").isNotNull() & F.col("name").isNotNull()
@@ -246,11 +239,11 @@ def duplicate_staged_rows(spark: SparkSession, base: str) -> DataFrame:
 def family_variety_summary(spark: SparkSession, base: str) -> DataFrame:
     """Distinct families and variety entities per cohort from staged family documents."""
     rows = shred.inserts_only(staged(spark, base)).where(F.col("stage") == "stg_family")
-    doc = jv.parse(F.col("data"))
+    doc = jv.document(F.col("data"), ["id", "cohort"], ["varieties"])
     families = rows.select(
-        jv.integer_at(doc, "$.id").alias("family_id"),
-        jv.integer_at(doc, "$.cohort.id").alias("cohort_id"),
-        jv.array_at(doc, "$.varieties").alias("varieties"),
+        jv.as_integer(doc["id"]).alias("family_id"),
+        jv.as_integer(jv.at(doc, "$.cohort.id")).alias("cohort_id"),
+        doc["varieties"].alias("varieties"),
     ).where(F.col("family_id").isNotNull() & F.col("cohort_id").isNotNull())
     family_counts = (
         families.select("cohort_id", "family_id")

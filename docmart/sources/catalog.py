@@ -15,7 +15,7 @@ map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmart.functions import json_values as jv
@@ -26,33 +26,14 @@ LISTING_SCHEMA = (
 )
 
 
-def _wrapped(body: Column) -> Column:
-    """The body parsed inside brackets: one parse both validates and reads it.
-
-    Spark's parser stops after the first complete value; inside brackets,
-    trailing content is a syntax error, and a second value shows as ``$[1]``.
-    """
-    return jv.parse(F.concat(F.lit("["), body, F.lit("]")))
-
-
-def _is_one_object(body: Column, wrapped: Column) -> Column:
-    return (
-        wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-        & F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
-        & body.rlike(r"^\s*\{")
-    )
-
-
 def listing_pages(responses: DataFrame, with_results: bool = True) -> DataFrame:
     """Successful listing responses whose body is one JSON object (with a results array).
 
     Adds ``page`` (the parsed body with :data:`LISTING_SCHEMA`).
     """
-    wrapped = _wrapped(F.col("body"))
-    ok = (F.col("kind") == F.lit("list")) & (F.col("status") == F.lit(200)) & _is_one_object(F.col("body"), wrapped)
+    ok = (F.col("kind") == F.lit("list")) & (F.col("status") == F.lit(200)) & jv.is_one_object(F.col("body"))
     if with_results:
-        ok = ok & F.try_variant_get(wrapped, "$[0].results", "array<variant>").isNotNull()
+        ok = ok & F.from_json(F.col("body"), "results ARRAY<VARIANT>")["results"].isNotNull()
     return responses.where(ok).withColumn("page", F.from_json(F.col("body"), LISTING_SCHEMA))
 
 
@@ -97,24 +78,14 @@ def collection_counts(responses: DataFrame) -> DataFrame:
 
 def detail_responses(responses: DataFrame) -> DataFrame:
     """Detail rows with ``good`` (usable document), ``doc_id`` and ``doc_name`` added."""
-    details = responses.where(F.col("kind") == F.lit("detail")).withColumn(
-        "_wrapped", _wrapped(F.col("body"))
-    )
-    wrapped = F.col("_wrapped")
-    id_text = F.to_json(jv.field(wrapped, "$[0].id"))
-    doc_id = F.when(id_text.rlike(r"^-?[0-9]+$"), id_text.try_cast("bigint"))
-    doc_name = jv.text_at(wrapped, "$[0].name")
-    good = (
-        (F.col("status") == F.lit(200))
-        & F.coalesce(_is_one_object(F.col("body"), wrapped), F.lit(False))
-        & doc_id.isNotNull()
-        & doc_name.isNotNull()
-    )
+    doc = jv.document(F.col("body"), ["id", "name"])
     return (
-        details.withColumn("doc_id", doc_id)
-        .withColumn("doc_name", doc_name)
-        .withColumn("good", F.coalesce(good, F.lit(False)))
-        .drop("_wrapped")
+        responses.where(F.col("kind") == F.lit("detail"))
+        .withColumn("_doc", F.when(F.col("status") == F.lit(200), doc))
+        .withColumn("doc_id", jv.json_integer(F.col("_doc.id")))
+        .withColumn("doc_name", jv.as_text(F.col("_doc.name")))
+        .withColumn("good", F.col("doc_id").isNotNull() & F.col("doc_name").isNotNull())
+        .drop("_doc")
     )
 
 

@@ -13,6 +13,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docmart.tables import DIMENSIONS
+
+
+# Columns of the tables that loads fill, so that a table without rows is an empty one.
+SCHEMAS = {f"dim_{name}": "id bigint, name string" for name in DIMENSIONS} | {
+    "entity_tag": "id bigint, entity_id bigint, tag_id bigint",
+    "entity_category": "id bigint, entity_id bigint, category_id bigint",
+    "entity_cohort": "id bigint, entity_id bigint, cohort_id bigint",
+    "entity_metric": "id bigint, entity_id bigint, metric_id bigint, amount bigint",
+    "quarantine": "row_id string, stage string, filename string, reason string",
+}
+
 
 class Warehouse:
     """Storage tables below ``root``, optionally layered over a snapshot folder ``base``."""
@@ -35,8 +47,13 @@ class Warehouse:
         return self._read(f"{self.base}/{name}.parquet") if self.base else None
 
     def appended(self, name: str, exclude_batch: int | None = None) -> DataFrame | None:
-        """Rows this warehouse appended to ``name``, with their ``batch_id``."""
+        """Rows this warehouse appended to ``name``, with their ``batch_id``.
+
+        Without any batch, a table of :data:`SCHEMAS` is empty and others are None.
+        """
         df = self._read(f"{self.root}/table={name}")
+        if df is None and name in SCHEMAS:
+            return self.spark.createDataFrame([], f"{SCHEMAS[name]}, batch_id int")
         if df is not None and exclude_batch is not None:
             df = df.where(F.col("batch_id") != F.lit(exclude_batch))
         return df

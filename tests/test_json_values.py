@@ -24,10 +24,14 @@ def test_integer_and_text_rules(spark):
         ('{"id": null}', None, None),
         ("not json", None, None),
         ('[{"id": 1}]', None, None),
+        ('{"id": 5.0, "name": "x"}', None, "x"),
+        ('{"id": 1, "name": "a"} trailing', None, None),
+        ('{"id": 1, "name": "a"}] junk', None, None),
+        ('{"id": 1, "name": "a"}{"id": 2}', None, None),
     ]
     df = spark.createDataFrame([(d,) for d, _, _ in docs], "data string")
-    doc = jv.parse(F.col("data"))
-    got = df.select(jv.integer_at(doc, "$.id").alias("id"), jv.text_at(doc, "$.name").alias("name")).collect()
+    doc = jv.document(F.col("data"), ["id", "name"])
+    got = df.select(jv.as_integer(doc["id"]).alias("id"), jv.as_text(doc["name"]).alias("name")).collect()
     assert [(r.id, r.name) for r in got] == [(i, n) for _, i, n in docs]
 
 
@@ -44,6 +48,8 @@ def test_array_body_status(spark):
         "[1], [2]": "invalid_json",
         "crawl notes": "invalid_json",
         "": "invalid_json",
+        '[{"id": 1}]] junk {': "invalid_json",
+        '{"id": 1}]': "invalid_json",
     }
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = dict(df.select("body", jv.array_body_status(F.col("body")).alias("s")).collect())
