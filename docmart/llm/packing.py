@@ -33,8 +33,8 @@ class WordEncoder:
 
     Valid for a vocabulary whose tokens never span white space and which lower-cases
     text, as the tests check for whole documents.  ``encode`` returns little-endian
-    unsigned 32-bit ids.  Words of letters go to the BPE model as they are, others
-    through the whole tokenizer.
+    unsigned 32-bit ids.  Words of lower-case letters go straight to the BPE model,
+    others through the whole tokenizer.
     """
 
     def __init__(self, path: str, words: int = 1_000_000):
@@ -51,8 +51,8 @@ class WordEncoder:
 
     def _ids(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if text.isalpha() and unicodedata.is_normalized("NFC", text):
-            spelled = text.lower().encode().decode("latin-1").translate(self.letters)
+        if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+            spelled = word.decode("latin-1").translate(self.letters)
             return np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
