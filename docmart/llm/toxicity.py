@@ -28,7 +28,9 @@ from docmart.tables import ensure_checkpoint_dir, read_table
 SAMPLE = 20_000
 FEATURES = 200_000
 PRIOR = 500.0
+# A word counts as toxic from this significance and this log-odds on.
 MIN_Z = 2.5
+MIN_ODDS = 3.0
 DRIFT = 0.05
 # Words added to every document's length, so that one odd word in a short text proves little.
 SPREAD = 200
@@ -49,6 +51,7 @@ class ToxicityModel:
     scores: dict[str, float]
     decay: float = 1.0
     rate: float = 1.0
+    drift: float = DRIFT
     slope: float = 1.0
     bias: float = -3.0
 
@@ -58,7 +61,7 @@ class ToxicityModel:
     def evidence(self, marks: np.ndarray, length: int) -> float:
         """Summed significance, in nats, of a document's maximal segments."""
         total = 0.0
-        for _, _, score in segments(marks):
+        for _, _, score in segments(marks, self.drift):
             chance = self.rate * (length + SPREAD) * np.exp(-self.decay * score)
             total += max(0.0, -np.log(max(chance, 1e-300)))
         return total
@@ -173,7 +176,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, features_kept:
 
     delta = odds("y1", n.y1) - odds("y0", n.y0)
     z = delta / F.sqrt(1 / (F.col("y1") + prior) + 1 / (F.col("y0") + prior))
-    best = counts.where("feature <> ''").select("feature", delta.alias("d"), z.alias("z")).where(F.col("z") > MIN_Z)
+    best = counts.where("feature <> ''").select("feature", delta.alias("d"), z.alias("z")).where((F.col("z") > MIN_Z) & (F.col("d") > MIN_ODDS))
     top = best.orderBy(F.desc("z"), "feature").limit(features_kept).collect()
     model = ToxicityModel({r.feature: r.d for r in top})
 
@@ -181,10 +184,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, features_kept:
     clean = [r for r in _extremes(known, model) if not r.toxic]
     rate = (sum(r.hits for r in clean) + 1) / (sum(r.length for r in clean) + 1)
     typical = float(np.mean([r.d for r in top])) if top else 1.0
+    # Scores must fall over clean text, or its running sum would have no extremes.
+    model.drift = max(DRIFT, 2 * rate * typical)
     low, high = 1e-6, 20.0
     for _ in range(60):  # the decay solves E[exp(decay * score)] = 1 over clean words
         mid = (low + high) / 2
-        if rate * np.exp(mid * typical) + (1 - rate) * np.exp(-mid * DRIFT) > 1:
+        if rate * np.exp(mid * typical) + (1 - rate) * np.exp(-mid * model.drift) > 1:
             high = mid
         else:
             low = mid
