@@ -141,19 +141,46 @@ def manifest_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     return read_json_arrays(spark, root, "name STRING, url STRING").select("collection", "name", "url")
 
 
+def crawl_log(spark: SparkSession, base: str) -> DataFrame:
+    """All recorded responses: both response tables hold parts of one crawl."""
+    return responses(spark, base).unionByName(read_table(spark, base, "catalog_responses"))
+
+
+SLIM_COLUMNS = (
+    "id BIGINT, name STRING, stats ARRAY<STRUCT<amount: BIGINT, metric: STRUCT<id: BIGINT>>>, "
+    "learned_by ARRAY<STRUCT<id: BIGINT>>, members ARRAY<STRUCT<entity: STRUCT<id: BIGINT>>>, "
+    "cohort STRUCT<id: BIGINT>, varieties ARRAY<STRUCT<entity: STRUCT<id: BIGINT>>>"
+)
+
+
 def catalog_crawl_to_landing(spark: SparkSession, base: str) -> DataFrame:
-    """Whole crawl: list, fetch, slim and land every fetched document as files.
+    """Whole crawl: list, fetch, slim and land every listed document; return what was landed.
 
-    The recorded detail responses are the fetch results; every usable one is
-    slimmed and landed, and listed resources without a usable document are
-    written to the pending list the next run resumes from.
+    The recorded detail responses are the fetch results.  The manifest is saved next
+    to the landed files, and listed resources without a usable document go to the
+    pending list that the next run resumes from.
     """
-    recorded = responses(spark, base)
-    documents = catalog.latest_good_documents(recorded)
+    recorded = crawl_log(spark, base)
     root = run_folder(spark, "crawl")
-    land_documents(documents, f"{root}/landing", tuple(SLIM_SPECS))
-    catalog.pending_resources(recorded).write.mode("overwrite").parquet(f"{root}/pending")
-    return landed_counts(spark, f"{root}/landing")
+    write_json_arrays(catalog.manifest(recorded).select("collection", "name", "url"), f"{root}/manifest")
+    land_documents(catalog.listed_documents(recorded), f"{root}/landing", tuple(SLIM_SPECS))
+    catalog.pending_resources(recorded).write.parquet(f"{root}/pending")
+    landed = read_json_arrays(spark, f"{root}/landing", SLIM_COLUMNS)
+    return landed.select("collection", *[c for c in landed.columns if c != "collection"])
+
+
+def category_documents_crawl(spark: SparkSession, base: str) -> DataFrame:
+    """Slim and land the category, metric and cohort documents; return what was landed."""
+    documents = catalog.latest_good_documents(read_table(spark, base, "catalog_responses"))
+    root = run_folder(spark, "landing")
+    land_documents(documents, root, ("category", "metric", "cohort"))
+    return read_json_arrays(spark, root, SLIM_COLUMNS).select("collection", "id", "name", "members")
+
+
+def recrawl_link_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Entity links that the latest fetch of a document added or removed."""
+    links = {"tag": "learned_by.url", "category": "members.entity.url", "entity-family": "varieties.entity.url"}
+    return catalog.link_changes(crawl_log(spark, base), links)
 
 
 # Reference SQL (DuckDB) over the recorded responses.

@@ -15,7 +15,7 @@ map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docmart.functions import json_values as jv
@@ -108,6 +108,42 @@ def latest_good_documents(responses: DataFrame) -> DataFrame:
     )
 
 
+def listed_documents(responses: DataFrame) -> DataFrame:
+    """The latest usable document of every resource that a good listing page names."""
+    listed = manifest(responses).select("collection", "url")
+    return latest_good_documents(responses).join(listed, ["collection", "url"], "left_semi")
+
+
+def link_changes(responses: DataFrame, links: dict[str, str]) -> DataFrame:
+    """``(collection, url, entity_id, change)``: links that the latest fetch added or removed.
+
+    ``links`` maps a collection to the path of its linked entities' URLs.  The latest
+    usable document of each URL is compared with the one just before it; documents
+    fetched once give no rows.  Bodies are reduced to ids before anything is grouped.
+    """
+    good = detail_responses(responses.where(F.col("collection").isin(list(links)))).where("good")
+    ids = None
+    for collection, path in links.items():
+        array, _, rest = path.partition(".")
+        field = "url STRING" if rest == "url" else "entity STRUCT<url: STRING>"
+        urls = F.from_json("body", f"{array} ARRAY<STRUCT<{field}>>")[array][rest.split(".")[0]]
+        urls = urls if rest == "url" else F.transform(urls, lambda e: e["url"])
+        found = F.array_distinct(F.array_compact(F.transform(urls, url_id_segment)))
+        ids = F.when(F.col("collection") == collection, found) if ids is None else ids.when(F.col("collection") == collection, found)
+    fetched = good.select("collection", "url", "fetched_at", "request_id", F.coalesce(ids, F.expr("cast(array() as array<bigint>)")).alias("ids"))
+    order = Window.partitionBy("collection", "url").orderBy(F.desc("fetched_at"), F.desc("request_id"))
+    pairs = (
+        fetched.withColumn("_rank", F.row_number().over(order))
+        .withColumn("_before", F.lead("ids").over(order))
+        .where((F.col("_rank") == 1) & F.col("_before").isNotNull())
+    )
+    changes = [
+        pairs.select("collection", "url", F.explode(F.array_except(a, b)).alias("entity_id"), F.lit(change).alias("change"))
+        for a, b, change in (("ids", "_before", "added"), ("_before", "ids", "removed"))
+    ]
+    return changes[0].unionByName(changes[1])
+
+
 def failed_urls(responses: DataFrame) -> DataFrame:
     """Detail URLs that never gave a usable document, with attempts and the last failure."""
     details = detail_responses(responses)
