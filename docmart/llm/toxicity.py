@@ -169,10 +169,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, features_kept:
     n = counts.where("feature = ''").first()
     if n is None or not n.y1 or not n.y0:
         return ToxicityModel({})
-    prior = PRIOR * (F.col("y1") + F.col("y0")) / (n.y1 + n.y0)
+    # The prior never outweighs the evidence: it counts for a fifth of the sample at most.
+    weight = min(PRIOR, (n.y1 + n.y0) / 5)
+    prior = weight * (F.col("y1") + F.col("y0")) / (n.y1 + n.y0)
 
     def odds(y: str, total: int) -> Column:
-        return F.log((F.col(y) + prior) / (total + PRIOR - F.col(y) - prior + 1))
+        return F.log((F.col(y) + prior) / (total + weight - F.col(y) - prior + 1))
 
     delta = odds("y1", n.y1) - odds("y0", n.y0)
     z = delta / F.sqrt(1 / (F.col("y1") + prior) + 1 / (F.col("y0") + prior))
