@@ -1,7 +1,7 @@
 """Toxic documents by their maximum-scoring passages.
 
 Every word has a score: the log-odds of its use in toxic against clean documents,
-under a Dirichlet prior from the pooled counts.  Words without evidence of toxicity
+under a Dirichlet prior from both classes' rates.  Words without evidence of toxicity
 cost a little, so a document's running sum falls except over toxic passages.  One
 linear scan finds all its maximal segments.  The Karlin-Altschul law for the extreme
 scores of random sequences turns each segment's score and the document's length into
@@ -27,9 +27,12 @@ from docmart.tables import ensure_checkpoint_dir, read_table
 # beginnings are kept in it.
 SAMPLE = 20_000
 FEATURES = 200_000
-PRIOR = 500.0
-# A word counts as toxic from this significance and this log-odds on.
-MIN_Z = 2.5
+# Rates of use are weighed as if this share of the documents were toxic, whatever the labels
+# hold, and the prior counts for this part of them.  A word's odds then depend on its two rates only.
+TOXIC_SHARE = 0.1
+PRIOR = 1 / 6
+# A word counts as toxic from this significance (the root of its likelihood ratio) and this log-odds on.
+MIN_Z = 4.0
 MIN_ODDS = 3.0
 DRIFT = 0.05
 # Words added to every document's length, so that one odd word in a short text proves little.
@@ -169,15 +172,20 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, features_kept:
     n = counts.where("feature = ''").first()
     if n is None or not n.y1 or not n.y0:
         return ToxicityModel({})
-    # The prior never outweighs the evidence: it counts for a fifth of the sample at most.
-    weight = min(PRIOR, (n.y1 + n.y0) / 5)
-    prior = weight * (F.col("y1") + F.col("y0")) / (n.y1 + n.y0)
+    toxic, clean = TOXIC_SHARE * F.col("y1") / n.y1, (1 - TOXIC_SHARE) * F.col("y0") / n.y0
+    prior = PRIOR * (toxic + clean)
 
-    def odds(y: str, total: int) -> Column:
-        return F.log((F.col(y) + prior) / (total + weight - F.col(y) - prior + 1))
+    def odds(rate: Column, total: float) -> Column:
+        return F.log((rate + prior) / (total + PRIOR - rate - prior + 1e-4))
 
-    delta = odds("y1", n.y1) - odds("y0", n.y0)
-    z = delta / F.sqrt(1 / (F.col("y1") + prior) + 1 / (F.col("y0") + prior))
+    def term(count: Column) -> Column:
+        return count * F.log(F.greatest(count, F.lit(1)))
+
+    # The likelihood ratio of the word's use against the class, from the counts themselves.
+    cells = [F.col("y1"), F.col("y0"), n.y1 - F.col("y1"), n.y0 - F.col("y0")]
+    sums = [F.col("y1") + F.col("y0"), n.y1 + n.y0 - F.col("y1") - F.col("y0"), F.lit(n.y1), F.lit(n.y0)]
+    ratio = 2 * (sum(map(term, cells)) - sum(map(term, sums)) + term(F.lit(n.y1 + n.y0)))
+    delta, z = odds(toxic, TOXIC_SHARE) - odds(clean, 1 - TOXIC_SHARE), F.sqrt(F.greatest(ratio, F.lit(0.0)))
     best = counts.where("feature <> ''").select("feature", delta.alias("d"), z.alias("z")).where((F.col("z") > MIN_Z) & (F.col("d") > MIN_ODDS))
     top = best.orderBy(F.desc("z"), "feature").limit(features_kept).collect()
     model = ToxicityModel({r.feature: r.d for r in top})
