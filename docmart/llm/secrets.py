@@ -24,6 +24,10 @@ WINDOW = 20
 # Character classes of a candidate, with the entropy in bits from which a window counts.
 # A window of 20 characters has at most 4.32 bits; random hexadecimal digits have about 3.5.
 HEX_CLASS, HEX_BITS = r"^([0-9a-f]+|[0-9A-F]+)$", 3.1
+# Keys of one letter case and base32 keys have fewer characters to draw from.  About one in fifty
+# random strings of 20 characters stays below their thresholds, and fewer of longer ones.
+BASE32_CLASS, BASE32_BITS = r"^([A-Z2-7]+|[a-z2-7]+)=*$", 3.4
+ONE_CASE_CLASS, ONE_CASE_BITS = r"^([A-Z0-9]+|[a-z0-9]+)=*$", 3.45
 WIDE_BITS = 3.8
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # UUIDs, inline data and paths or hyphenated names made of plain words.
@@ -99,7 +103,12 @@ def is_random(value: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
-    bits = F.when(value.rlike(HEX_CLASS), HEX_BITS).otherwise(WIDE_BITS)
+    bits = (
+        F.when(value.rlike(HEX_CLASS), HEX_BITS)
+        .when(value.rlike(BASE32_CLASS), BASE32_BITS)
+        .when(value.rlike(ONE_CASE_CLASS), ONE_CASE_BITS)
+        .otherwise(WIDE_BITS)
+    )
     return F.when(allowed, F.lit(False)).otherwise(top_entropy(value) >= bits)
 
 
