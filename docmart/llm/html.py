@@ -41,6 +41,24 @@ BLOCKS = set(
     """address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4
     h5 h6 hgroup hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+# Elements that start inside an open one and end it: which they end, and what shields it.
+TABLE = {"table"}
+SCOPE = set("table caption td th html".split())
+CONTAINERS = (BLOCKS | FURNITURE) - {"address", "p"}
+ENDS: dict[str, list[tuple[set[str], set[str]]]] = {
+    "li": [({"li"}, CONTAINERS - {"div", "li"})],
+    **dict.fromkeys(("dd", "dt"), [({"dd", "dt"}, CONTAINERS - {"div", "dd", "dt"})]),
+    **dict.fromkeys(("td", "th"), [({"td", "th", "caption"}, TABLE)]),
+    "tr": [({"tr", "caption"}, TABLE)],
+    **dict.fromkeys(("tbody", "thead", "tfoot"), [({"tbody", "thead", "tfoot", "caption"}, TABLE)]),
+    "option": [({"option"}, {"select"})],
+}
+for _tag in (BLOCKS | FURNITURE) - set("body html caption tbody td tfoot th thead tr legend button select head".split()):
+    ENDS[_tag] = [*ENDS.get(_tag, []), ({"p"}, SCOPE | {"button"})]
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# An end tag of these ends only the element itself, not what is still open in it.
+LOOSE = set("a b big code em font form i nobr s small strike strong tt u".split())
+IN_HEAD = set("base link meta head html".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -54,12 +72,47 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(found) and not (in_article and found == {"header"})
 
 
+def _cut_by_start(opened: list[str], tag: str) -> int:
+    """How many of the open elements stay open when ``tag`` starts."""
+    left = len(opened)
+    if left and opened[-1] == "head" and tag not in IN_HEAD:
+        return left - 1
+    for ended, shields in ENDS.get(tag, ()):
+        for i in range(left - 1, -1, -1):
+            if opened[i] in ended:
+                left = i
+                break
+            if opened[i] in shields:
+                break
+    return left
+
+
+def _cut_by_end(opened: list[str], tag: str) -> slice:
+    """The open elements that the end tag of ``tag`` ends; none if it has no start."""
+    ended = HEADINGS if tag in HEADINGS else {tag}
+    if tag in ("table", "tbody", "thead", "tfoot", "tr", "td", "th", "caption"):
+        shields = TABLE
+    elif tag == "li":
+        shields = SCOPE | {"ul", "ol"}
+    elif tag in LOOSE or tag in BLOCKS or tag in FURNITURE:
+        shields = SCOPE
+    else:
+        shields = CONTAINERS | {"p"}
+    for i in range(len(opened) - 1, -1, -1):
+        if opened[i] in ended:
+            return slice(i, i + 1 if tag in LOOSE else None)
+        if opened[i] in shields:
+            break
+    return slice(0, 0)
+
+
 def lines(page: str) -> list[tuple[str, bool, int]]:
     """Blocks in page order: text, whether an article or main element holds it, and characters in links."""
     out: list[tuple[str, bool, int]] = []
     text: list[str] = []
     linked = at = article = link = 0
-    skip, depth = "", 0  # the furniture element we are in, and how many of its name are open
+    opened: list[str] = []
+    skip = -1  # place of the furniture element we are in among the open ones
 
     def end_line() -> None:
         nonlocal linked
@@ -69,9 +122,21 @@ def lines(page: str) -> list[tuple[str, bool, int]]:
         text.clear()
         linked = 0
 
+    def close(gone: slice) -> None:
+        nonlocal skip
+        first, last, _ = gone.indices(len(opened))
+        del opened[gone]
+        if first <= skip < last:
+            skip = -1
+            out.append(("", False, 0))
+        elif last <= skip:
+            skip -= last - first
+
     find = TAG.search
     while (m := find(page, at)) is not None:
-        if not skip:
+        if skip >= 0 and opened[-1] == "head" and not page[at : m.start()].isspace() and m.start() > at:
+            close(slice(len(opened) - 1, None))
+        if skip < 0:
             text.append(page[at : m.start()])
             linked += (m.start() - at) * (link > 0)
         at = m.end()
@@ -81,16 +146,24 @@ def lines(page: str) -> list[tuple[str, bool, int]]:
         if tag in RAW and not closing and not m[3].endswith("/"):
             stop = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = stop.end() if stop else len(page)
-        elif skip:
-            if tag == skip:
-                depth += -1 if closing else 1
-                if not depth:
-                    skip = ""
-                    out.append(("", False, 0))
-        elif tag not in VOID and not closing and _is_furniture(tag, m[3], article > 0):
-            end_line()
-            skip, depth = tag, 1
-        elif tag in BLOCKS:
+            continue
+        if closing:
+            gone = _cut_by_end(opened, tag)
+            within = skip >= 0 and (gone.start >= skip or gone.stop == 0)
+            close(gone)
+        else:
+            close(slice(_cut_by_start(opened, tag), None))
+            if tag == "a":
+                close(_cut_by_end(opened, tag))
+            if tag not in VOID and tag not in RAW and not (tag == "form" and tag in opened):
+                opened.append(tag)
+                if skip < 0 and _is_furniture(tag, m[3], article > 0):
+                    end_line()
+                    skip = len(opened) - 1
+            within = skip >= 0
+        if within:
+            continue
+        if tag in BLOCKS:
             end_line()
             if tag in ("article", "main"):
                 article = max(0, article + (-1 if closing else 1))
@@ -98,7 +171,7 @@ def lines(page: str) -> list[tuple[str, bool, int]]:
             text.append(" ")
         elif tag == "a":
             link = max(0, link + (-1 if closing else 1))
-    if not skip:
+    if skip < 0 or opened[-1] == "head":
         text.append(page[at:])
     end_line()
     return out
