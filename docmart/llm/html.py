@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from docmart.tables import read_table
 
 WINDOW = 3
-# A window of unmarked lines belongs to the text from this many characters on.
+# A window of lines belongs to the text from this many characters on.
 SURGE = 80
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
@@ -178,29 +178,30 @@ def lines(page: str) -> list[tuple[str, bool, int]]:
 
 
 def main_text(page: str) -> str:
-    """The page's article, its blocks joined by blank lines; empty if there is none.
+    """The page's main text, its blocks joined by blank lines; empty if there is none.
 
-    Where the page marks an article or main element, only lines in it carry weight,
-    and each of them is text.  Elsewhere link texts carry none, and a window has to
-    reach ``SURGE`` characters; a page whose longest window stays below keeps all its
-    lines.
+    A line weighs as much as its text outside links, and a window has to reach ``SURGE``
+    characters; a page whose longest window stays below keeps all its lines.  Lines in an
+    article or main element reach that by themselves, and short ones around them are left
+    out, unless the page has more text outside such elements than inside.
     """
     blocks = lines(page)
-    marked = any(inside for _, inside, _ in blocks)
-    weight = np.array(
-        [len(t) if inside and t else 0 if marked else max(0, len(t) - linked) for t, inside, linked in blocks], np.int64
-    )
+    weight = np.array([max(0, len(t) - linked) for t, _, linked in blocks], np.int64)
+    inside = np.array([bool(t) and marked for t, marked, _ in blocks], bool)
+    trusted = inside.any() and sum(len(t) for t, marked, _ in blocks if marked) >= weight[~inside].sum()
+    if trusted:
+        weight[inside] = np.maximum(weight[inside], SURGE)
     if not weight.any():
         return ""
     window = np.convolve(weight, np.ones(WINDOW, np.int64))[: len(weight)]  # each line with those before it
-    level = 1 if marked or window.max() < SURGE else SURGE
-    high = np.flatnonzero(window >= level)
+    high = np.flatnonzero(window >= (1 if window.max() < SURGE else SURGE))
     surge, dive = max(0, high[0] - WINDOW + 1), high[-1]
-    while not weight[surge]:
+    edge = SURGE if trusted else 1
+    while weight[surge] < edge:
         surge += 1
-    while not weight[dive]:
+    while weight[dive] < edge:
         dive -= 1
-    return "\n\n".join(t for t, inside, _ in blocks[surge : dive + 1] if t and (inside or not marked))
+    return "\n\n".join(t for t, _, _ in blocks[surge : dive + 1] if t)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
