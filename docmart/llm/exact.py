@@ -11,6 +11,7 @@ import pickle
 import tempfile
 from collections.abc import Iterator
 from hashlib import sha256
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,14 +56,16 @@ class Trie:
 
     Above ``budget`` bytes the largest subtree below the root moves to a temporary
     file of the task, and later strings of that subtree go straight there.
-    ``entries`` reads each such file back into a trie of its own, one byte deeper.
+    ``entries`` reads each such file back into a trie of its own, which begins where
+    the file's strings first differ.  A string that is alone in its trie stays there,
+    however long it is.  All strings added have to start with ``prefix``.
     """
 
-    def __init__(self, budget: int = TRIE_BYTES, depth: int = 0):
-        self.budget, self.depth = budget, depth
+    def __init__(self, budget: int = TRIE_BYTES, prefix: bytes = b""):
+        self.budget, self.prefix, self.depth = budget, prefix, len(prefix)
         self.root = Node(b"")
         self.held: dict[int, int] = {}
-        self.spilled: dict[int, object] = {}
+        self.spilled: dict[int, BinaryIO] = {}
 
     def add(self, key: bytes, owner: int | None, copies: int = 1) -> None:
         branch = key[self.depth] if len(key) > self.depth else -1
@@ -90,14 +93,16 @@ class Trie:
             self._spill()
 
     def full(self) -> bool:
-        return sum(self.held.values()) > self.budget
+        if sum(self.held.values()) <= self.budget:
+            return False
+        return len(self.root.next) > 1 or any(child.next for child in self.root.next.values())
 
     def _spill(self) -> None:
         branch = max(self.held, key=self.held.get)
         del self.held[branch]
         self.spilled[branch] = out = tempfile.TemporaryFile()
-        for entry in self._walk(self.root.next.pop(branch), b""):
-            pickle.dump((b"\0" * self.depth + entry[0], *entry[1:]), out)
+        for entry in self._walk(self.root.next.pop(branch), self.prefix):
+            pickle.dump(entry, out)
 
     def _walk(self, top: Node, prefix: bytes) -> Iterator[Entry]:
         stack = [(top, prefix)]
@@ -108,20 +113,37 @@ class Trie:
                 yield text, node.owner, node.copies
             stack += [(child, text) for child in node.next.values()]
 
-    def entries(self, prefix: bytes = b"") -> Iterator[Entry]:
-        """Every distinct string with its owner and copies; ``prefix`` restores what is above this trie."""
-        yield from self._walk(self.root, prefix)
+    def entries(self) -> Iterator[Entry]:
+        """Every distinct string with its owner and copies."""
+        yield from self._walk(self.root, self.prefix)
         self.root = Node(b"")
-        for branch, file in self.spilled.items():
-            below = Trie(self.budget, self.depth + 1)
-            file.seek(0)
-            while True:
-                try:
-                    below.add(*pickle.load(file))
-                except EOFError:
-                    break
+        waiting = list(self.spilled.values())
+        while waiting:
+            file = waiting.pop()
+            below = Trie(self.budget, _common_prefix(key for key, _, _ in _read(file)))
+            for entry in _read(file):
+                below.add(*entry)
             file.close()
-            yield from below.entries(prefix + bytes([branch]))
+            yield from below._walk(below.root, below.prefix)
+            waiting += below.spilled.values()
+
+
+def _read(file: BinaryIO) -> Iterator[Entry]:
+    """The entries of a spilled subtree, from the start."""
+    file.seek(0)
+    while True:
+        try:
+            yield pickle.load(file)
+        except EOFError:
+            return
+
+
+def _common_prefix(keys: Iterator[bytes]) -> bytes:
+    common = next(keys)
+    for key in keys:
+        if not key.startswith(common):
+            common = common[: _shared(common, key)]
+    return common
 
 
 def squeezed(text: Column | str) -> Column:

@@ -40,6 +40,16 @@ def test_trie_owns_every_string_even_when_it_spills(keys, budget):
     assert got == sorted((k, keys.index(k), keys.count(k)) for k in set(keys))
 
 
+def test_trie_takes_strings_longer_than_its_budget():
+    long = b"x" * 5000
+    keys = [long, b"short", long, long + b"y" * 3000, long + b"z" * 3000, b"w" * 4000]
+    for own in (keys[:1], keys):
+        trie = Trie(budget=1000)
+        for n, key in enumerate(own):
+            trie.add(key, n)
+        assert sorted(trie.entries()) == sorted((k, own.index(k), own.count(k)) for k in set(own))
+
+
 def test_exact_duplicates_of_odd_rows(odd_docs, make_docs):
     texts = {(r.doc_id, re.sub(r"[\x20\x09-\x0D]+", " ", r.text or "")) for r in odd_docs.collect()}
     got = exact_duplicates(odd_docs).collect()
