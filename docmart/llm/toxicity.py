@@ -78,25 +78,28 @@ def segments(marks: np.ndarray, drift: float = DRIFT) -> list[tuple[int, int, fl
 
     ``marks`` has a row for each word that scores above zero: its position and
     score; every other word scores ``-drift``.  Segments follow Ruzzo and Tompa:
-    a new one merges with earlier ones as long as that raises the score.
+    a new one merges with earlier ones as long as that raises the score.  Each keeps
+    the place of the last one before it that starts from a lower sum, so that no
+    later search passes over the same segments again.
     """
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum after
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, sum before, sum after, last lower one
     total, last = 0.0, 0
     for at, score in marks.tolist():
         at = int(at)
         total -= drift * (at - last)
         start, end, left, right = at, at + 1, total, total + score
         total, last = right, at + 1
-        while found:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= left:
-                j -= 1
-            if j < 0 or found[j][3] >= right:
+        lower = len(found) - 1
+        while True:
+            while lower >= 0 and found[lower][2] >= left:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= right:
                 break
-            start, left = found[j][0], found[j][2]
-            del found[j:]
-        found.append((start, end, left, right))
-    return [(a, b, right - left) for a, b, left, right in found]
+            start, _, left, _, before = found[lower]
+            del found[lower:]
+            lower = before
+        found.append((start, end, left, right, lower))
+    return [(a, b, right - left) for a, b, left, right, _ in found]
 
 
 def _marks(text: str, scores: dict[str, float], model: ToxicityModel) -> tuple[np.ndarray, int]:
