@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-OPEN, BODY, CLOSE = "<turn:", ">\n", "</turn>\n"
-TOKEN = re.compile(r"\\[\\<>]|<turn:|</turn>\n|>\n")
+OPEN, BODY, END = "<turn:", ">\n", "</turn>"
+CLOSE = END + "\n"
+TOKEN = re.compile(r"\\[\\<>]|<turn:|</turn>|>\n")
 SPECIAL = re.compile(r"[\\<>]")
 
 
@@ -45,9 +46,9 @@ def parse(rendered: str) -> list[tuple[str, str, int, int]] | None:
                 continue
             if m[0] == BODY and body is None:
                 role, body = rendered[at + len(OPEN) : m.start()], m.end()
-            elif m[0] == CLOSE and body is not None:
+            elif m[0] == END and body is not None and rendered.startswith(CLOSE, m.start()):
                 turns.append((unescape(role), unescape(rendered[body : m.start()]), body, m.start()))
-                at = m.end()
+                at = m.start() + len(CLOSE)
                 break
             elif m[0] != BODY:
                 return None
