@@ -41,7 +41,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = words
         self.known: dict[bytes, bytes] = {}
         # Byte-level models write each byte as a printable character: itself, or the next one from 256 on.
@@ -71,7 +71,11 @@ class WordEncoder:
         if len(self.known) > self.words:
             self.known.clear()
         known, learn = self.known, self._learn
-        return b"".join([known.get(w) or learn(w) for w in text.lower().split()])
+        words = text.lower()
+        if any(token in words for token in self.special):
+            # Special tokens count as such only as they are written.
+            return b"".join([known.get(w) or learn(w) for w in text.split()])
+        return b"".join([known.get(w) or learn(w) for w in words.split()])
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
