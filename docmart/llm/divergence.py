@@ -85,10 +85,7 @@ def _count_terms(texts: DataFrame) -> DataFrame:
                 uses.clear()
         yield from summed()
 
-    counted = texts.mapInArrow(run, "lang string, source string, term binary, docs long, n long")
-    return counted.groupBy("lang", "source", F.col("term").cast("string").alias("term")).agg(
-        F.sum("docs").alias("docs"), F.sum("n").alias("n")
-    )
+    return texts.mapInArrow(run, "lang string, source string, term binary, docs long, n long")
 
 
 def _shared(postings: DataFrame) -> DataFrame:
@@ -139,15 +136,19 @@ def source_divergence(
     copies = copies.groupBy("lang", "same").agg(F.collect_list(F.struct("source", "copies")).alias("sources"))
     texts = rows.groupBy("lang", "same").agg(F.first("text").alias("text"))
     distinct = texts.join(copies, ["lang", "same"]).select("lang", F.col("text").cast("binary").alias("text"), "sources")
-    terms = _count_terms(distinct).checkpoint()
-
-    vocabulary = (
-        terms.groupBy("lang", "term")
-        .agg(F.sum("docs").alias("docs"), F.sum("n").alias("all_n"))
+    # Most terms are rare.  One shuffle by term serves both sums, and only kept terms are stored.
+    kept = (
+        _count_terms(distinct)
+        .repartition("lang", "term")
+        .groupBy("lang", "term", "source")
+        .agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+        .groupBy("lang", "term")
+        .agg(F.sum("docs").alias("docs"), F.sum("n").alias("all_n"), F.collect_list(F.struct("source", "n")).alias("held"))
         .where(F.col("docs") >= least_docs)
-        .select("lang", "term", "all_n")
+        .select("lang", F.col("term").cast("string").alias("term"), "all_n", F.inline("held"))
+        .checkpoint()
     )
-    kept = terms.select("lang", "source", "term", "n").join(vocabulary, ["lang", "term"])
+    vocabulary = kept.groupBy("lang", "term").agg(F.first("all_n").alias("all_n"))
     langs = vocabulary.groupBy("lang").agg(F.count("*").alias("words"), F.sum("all_n").alias("all_size"))
     sizes = kept.groupBy("lang", "source").agg(F.sum("n").alias("size"))
 
