@@ -17,9 +17,10 @@ from docmart.model import SLIM_SPECS
 from docmart.operators.slim import slim
 from docmart.sources import catalog
 from docmart.sources.json_files import document_json, read_json_arrays, write_json_arrays, write_json_texts
-from docmart.tables import read_table, run_folder
+from docmart.tables import job_folder, read_table
 
 LANDED_COLLECTIONS = ("entity", "tag", "entity-family")
+PENDING_COLUMNS = "url STRING, name STRING, tried BOOLEAN"
 
 
 def responses(spark: SparkSession, base: str) -> DataFrame:
@@ -29,7 +30,7 @@ def responses(spark: SparkSession, base: str) -> DataFrame:
 def crawl_listing_manifest(spark: SparkSession, base: str) -> DataFrame:
     """The manifest of listed resources, also written as JSON-array files per collection."""
     listed = catalog.manifest(responses(spark, base))
-    write_json_arrays(listed.select("collection", "name", "url"), run_folder(spark, "manifest"))
+    write_json_arrays(listed.select("collection", "name", "url"), job_folder(spark, "manifest", base), tuple(SLIM_SPECS))
     return listed
 
 
@@ -50,9 +51,9 @@ def detail_fetch_errors(spark: SparkSession, base: str) -> DataFrame:
 
 def resume_pending_fetches(spark: SparkSession, base: str) -> DataFrame:
     """Manifest resources still without a usable document, written where the fetch resumes."""
-    folder = run_folder(spark, "pending")
-    catalog.pending_resources(responses(spark, base)).write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    root = job_folder(spark, "pending", base)
+    write_json_arrays(catalog.pending_resources(responses(spark, base)), root, tuple(SLIM_SPECS))
+    return read_json_arrays(spark, root, PENDING_COLUMNS).select("collection", "url", "name", "tried")
 
 
 def _detail_urls(spark: SparkSession, base: str) -> DataFrame:
@@ -105,7 +106,7 @@ def land_documents(documents: DataFrame, root: str, collections: tuple[str, ...]
 
     The collections have different shapes, so each is serialised to JSON text
     first; the union then shares one scan of ``documents`` (Spark reuses the
-    identical exchange of every branch) and one checkpointed write.
+    identical exchange of every branch) and one write.
     """
     parts = []
     for collection in collections:
@@ -114,14 +115,13 @@ def land_documents(documents: DataFrame, root: str, collections: tuple[str, ...]
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
-    write_json_texts(rows, root)
+    write_json_texts(rows, root, collections)
 
 
 def landed_counts(spark: SparkSession, root: str) -> DataFrame:
     """Documents per collection, counted by reading the landed files back."""
     return (
-        spark.read.schema("id BIGINT, collection STRING")
-        .json(root)
+        read_json_arrays(spark, root, "id BIGINT")
         .groupBy("collection")
         .agg(F.count(F.lit(1)).alias("documents"))
     )
@@ -129,15 +129,15 @@ def landed_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def land_slim_json_arrays(spark: SparkSession, base: str) -> DataFrame:
     """Land the slim entity, tag and family documents and report what was written."""
-    root = run_folder(spark, "landing")
+    root = job_folder(spark, "landing", base)
     land_documents(catalog.latest_good_documents(responses(spark, base)), root, LANDED_COLLECTIONS)
     return landed_counts(spark, root)
 
 
 def manifest_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Write the manifest as JSON-array files and read it back with a declared schema."""
-    root = run_folder(spark, "manifest")
-    write_json_arrays(catalog.manifest(responses(spark, base)).select("collection", "name", "url"), root)
+    root = job_folder(spark, "manifest-roundtrip", base)
+    write_json_arrays(catalog.manifest(responses(spark, base)).select("collection", "name", "url"), root, tuple(SLIM_SPECS))
     return read_json_arrays(spark, root, "name STRING, url STRING").select("collection", "name", "url")
 
 
@@ -161,10 +161,10 @@ def catalog_crawl_to_landing(spark: SparkSession, base: str) -> DataFrame:
     pending list that the next run resumes from.
     """
     recorded = crawl_log(spark, base)
-    root = run_folder(spark, "crawl")
-    write_json_arrays(catalog.manifest(recorded).select("collection", "name", "url"), f"{root}/manifest")
-    land_documents(catalog.listed_documents(recorded), f"{root}/landing", tuple(SLIM_SPECS))
-    catalog.pending_resources(recorded).write.parquet(f"{root}/pending")
+    root, collections = job_folder(spark, "crawl", base), tuple(SLIM_SPECS)
+    write_json_arrays(catalog.manifest(recorded).select("collection", "name", "url"), f"{root}/manifest", collections)
+    land_documents(catalog.listed_documents(recorded), f"{root}/landing", collections)
+    write_json_arrays(catalog.pending_resources(recorded), f"{root}/pending", collections)
     landed = read_json_arrays(spark, f"{root}/landing", SLIM_COLUMNS)
     return landed.select("collection", *[c for c in landed.columns if c != "collection"])
 
@@ -172,7 +172,7 @@ def catalog_crawl_to_landing(spark: SparkSession, base: str) -> DataFrame:
 def category_documents_crawl(spark: SparkSession, base: str) -> DataFrame:
     """Slim and land the category, metric and cohort documents; return what was landed."""
     documents = catalog.latest_good_documents(read_table(spark, base, "catalog_responses"))
-    root = run_folder(spark, "landing")
+    root = job_folder(spark, "category-landing", base)
     land_documents(documents, root, ("category", "metric", "cohort"))
     return read_json_arrays(spark, root, SLIM_COLUMNS).select("collection", "id", "name", "members")
 

@@ -20,7 +20,7 @@ from docmart.plans.crawl import crawl_log, land_documents, responses
 from docmart.plans.ingest import ingest_files, staging_tables
 from docmart.plans.warehouse import compute_marts, refresh
 from docmart.sources import catalog
-from docmart.sources.json_files import write_json_arrays
+from docmart.sources.json_files import current_folders, write_json_arrays
 from docmart.sources.landing import read_landing_folder
 from docmart.sources.storage import Warehouse
 from docmart.tables import run_folder
@@ -45,7 +45,7 @@ def run_pipeline(documents: DataFrame, root: str) -> Warehouse:
     spark = documents.sparkSession
     land_documents(documents, f"{root}/landing", tuple(SLIM_SPECS))
     staging = Warehouse(spark, f"{root}/staging")
-    ingest_files(read_landing_folder(spark, f"{root}/landing"), staging, 0)
+    ingest_files(read_landing_folder(spark, current_folders(f"{root}/landing")), staging, 0)
     storage = Warehouse(spark, f"{root}/storage")
     refresh(as_change_feed(staging_tables(staging)), storage, 0)
     return storage

@@ -90,21 +90,23 @@ def detail_responses(responses: DataFrame) -> DataFrame:
 
 
 def latest_good_documents(responses: DataFrame) -> DataFrame:
-    """Per URL with a usable response, the latest one: ``(url, collection, id, name, fetched_at, body)``."""
+    """Per URL with a usable response, the latest one: ``(url, collection, id, name, fetched_at, body)``.
+
+    The latest response is chosen on small columns; its body joins them afterwards, so that no
+    body is aggregated.
+    """
     good = detail_responses(responses).where(F.col("good"))
     latest = good.groupBy("url").agg(
         F.max_by(
-            F.struct("collection", "doc_id", "doc_name", "fetched_at", "body"),
+            F.struct("request_id", "collection", F.col("doc_id").alias("id"), F.col("doc_name").alias("name"), "fetched_at"),
             F.struct("fetched_at", "request_id"),
         ).alias("pick")
     )
-    return latest.select(
-        "url",
-        F.col("pick.collection").alias("collection"),
-        F.col("pick.doc_id").alias("id"),
-        F.col("pick.doc_name").alias("name"),
-        F.col("pick.fetched_at").alias("fetched_at"),
-        F.col("pick.body").alias("body"),
+    bodies = responses.where("kind = 'detail' and status = 200").select("url", "request_id", "body")
+    return (
+        latest.select("url", "pick.*")
+        .join(bodies, ["url", "request_id"])
+        .select("url", "collection", "id", "name", "fetched_at", "body")
     )
 
 

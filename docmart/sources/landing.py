@@ -94,8 +94,8 @@ def overwritten_paths(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def read_landing_folder(spark, folder: str) -> DataFrame:
-    """Every ``*.json`` file below ``folder`` as one ``(path, body)`` row."""
+def read_landing_folder(spark, folder: str | list[str]) -> DataFrame:
+    """Every ``*.json`` file below ``folder`` (or several folders) as one ``(path, body)`` row."""
     return (
         spark.read.option("wholetext", "true")
         .option("recursiveFileLookup", "true")

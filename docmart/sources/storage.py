@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docmart.tables import DIMENSIONS
+from docmart.tables import DIMENSIONS, child_folders
 
 
 # Columns of the tables that loads fill, so that a table without rows is an empty one.
@@ -58,6 +58,10 @@ class Warehouse:
             df = df.where(F.col("batch_id") != F.lit(exclude_batch))
         return df
 
+    def batches(self, name: str) -> set[int]:
+        """Numbers of the batches of ``name`` that this warehouse holds."""
+        return {int(folder.split("=", 1)[1]) for folder in child_folders(self.spark, f"{self.root}/table={name}", "batch_id=")}
+
     def table(self, name: str, exclude_batch: int | None = None) -> DataFrame | None:
         """Current content of ``name``: snapshot rows and appended rows."""
         parts = [self.snapshot(name)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,14 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/docmart/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, job: str, base: str) -> str:
+    """The folder below the shared root where ``job`` keeps its output for the tables in ``base``.
+
+    It is the same in every run, so the next job or the next run finds what the last one left.
+    """
+    return f"{shared_root(spark)}/docmart/{job}/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write below the shared root."""
     if spark.sparkContext.getCheckpointDir() is None:
@@ -56,3 +65,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(target):
         fs.mkdirs(target)
+
+
+def child_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders directly in ``path`` that start with ``prefix``; none if ``path`` does not exist."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        return []
+    found = [status.getPath().getName() for status in fs.listStatus(target) if status.isDirectory()]
+    return [name for name in found if name.startswith(prefix)]

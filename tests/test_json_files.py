@@ -6,7 +6,9 @@ import glob
 import json
 import os
 
-from docmart.sources.json_files import read_json_arrays, write_json_arrays
+import pyarrow as pa
+
+from docmart.sources.json_files import JsonArrayWriter, current_folders, read_json_arrays, write_json_arrays
 from docmart.sources.landing import read_landing_folder, route
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ def test_round_trip_keeps_every_row_and_byte(spark, scratch):
     rows = [("tag", f"  náme-{i} ", f"https://x/api/v2/tag/{i}/") for i in range(2500)]
     rows += [("tag", "dup", "https://x/api/v2/tag/1/")] * 3 + [("entity", None, "https://x/api/v2/entity/1/")]
     df = spark.createDataFrame(rows, "collection string, name string, url string")
-    write_json_arrays(df, scratch, records_per_file=500)
-    files = glob.glob(os.path.join(scratch, "collection=*", "*"))
+    write_json_arrays(df, scratch, file_bytes=20_000)
+    files = glob.glob(os.path.join(scratch, "crawl=*", "collection=*", "*"))
     data_files = [f for f in files if not os.path.basename(f).startswith((".", "_"))]
     assert data_files and all(f.endswith((".tag.json", ".entity.json")) for f in data_files)
     for f in data_files:
@@ -53,11 +55,29 @@ def test_array_files_as_variant_rows(spark, scratch):
     assert sorted(map(tuple, rows)) == [(0, 3), (1, 4)]
 
 
-def test_files_stay_near_the_record_bound(spark, scratch):
-    df = spark.range(0, 5000, numPartitions=6).selectExpr("'tag' AS collection", "id")
-    write_json_arrays(df, scratch, records_per_file=500)
-    sizes = []
-    for f in glob.glob(os.path.join(scratch, "collection=tag", "*.tag.json")):
-        with open(f, encoding="utf-8") as handle:
-            sizes.append(len(json.loads(handle.read())))
-    assert sum(sizes) == 5000 and len(sizes) == 10 and max(sizes) <= 2 * 500
+def test_a_collection_can_become_empty(spark, scratch):
+    a = spark.createDataFrame([("tag", 1), ("entity", 2)], "collection string, id bigint")
+    write_json_arrays(a, scratch)
+    write_json_arrays(a.where("collection = 'entity'"), scratch, collections=("tag", "entity"))
+    assert [tuple(r) for r in read_json_arrays(spark, scratch, "id BIGINT").collect()] == [(2, "entity")]
+    assert not read_json_arrays(spark, f"{scratch}/none", "id BIGINT").count()
+
+
+def test_files_stay_near_their_size(spark, scratch):
+    df = spark.range(0, 5000, numPartitions=6).selectExpr("'tag' AS collection", "id", "repeat('é', 50) AS name")
+    write_json_arrays(df, scratch, file_bytes=50_000)
+    sizes = [os.path.getsize(f) for f in glob.glob(os.path.join(scratch, "crawl=*", "collection=tag", "*.tag.json"))]
+    assert len(sizes) > 10 and max(sizes) < 50_200
+    assert read_json_arrays(spark, scratch, "id BIGINT").distinct().count() == 5000
+
+
+def test_files_of_failed_tasks_do_not_count(scratch):
+    options = {"path": scratch, "run": "r1", "file_bytes": "100", "collections": "[]"}
+    writer = JsonArrayWriter(options)
+    rows = pa.RecordBatch.from_pydict({"collection": ["tag"] * 3, "doc": ['{"id":1}'] * 3})
+    writer.write(iter([rows]))  # lost with its executor
+    writer.commit([writer.write(iter([rows])), None])
+    (folder,) = current_folders(scratch)
+    assert len(os.listdir(folder)) == 1
+    JsonArrayWriter({**options, "run": "r2"}).abort([])
+    assert current_folders(scratch) == [folder]
