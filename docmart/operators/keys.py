@@ -24,21 +24,15 @@ from docmart.tables import ensure_checkpoint_dir
 _POSITION_BITS = 33
 
 
-def with_surrogate_ids(
-    df: DataFrame, start: Column | int, id_column: str = "id", materialise: bool = True
-) -> DataFrame:
+def with_surrogate_ids(df: DataFrame, start: Column | int, id_column: str = "id") -> DataFrame:
     """Prepend ``id_column`` numbered densely from ``start + 1``.
 
     ``start`` is usually the largest id already stored, as a literal or a
-    one-value column from :func:`largest_id`.  With ``materialise`` the
-    batch is checkpointed first.  Turn it off only for input whose partitions
-    hold a fixed set of rows whenever they are recomputed, such as a scan of
-    stored files without a shuffle: positions inside a partition may then
-    change between the two passes, but every id still appears exactly once.
+    one-value column from :func:`largest_id`.  The batch is checkpointed first, so
+    its input is computed once and both passes see the same partitions.
     """
-    if materialise:
-        ensure_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     columns = df.columns
     tagged = df.withColumn("_mono", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright("_mono", _POSITION_BITS)).withColumn(

@@ -28,6 +28,11 @@ def id_name(doc: Column) -> tuple[Column, Column]:
     return jv.as_integer(doc["id"]).alias("id"), jv.as_text(doc["name"]).alias("name")
 
 
+def document_id(text: Column) -> Column:
+    """The ``id`` of a document's text under the integer rule."""
+    return id_name(jv.document(text, ["id", "name"]))[0]
+
+
 def extract_id_name(staged: DataFrame) -> DataFrame:
     """``(row_id, stage, action, id, name)`` for every staged row, any action."""
     doc = jv.document(F.col("data"), ["id", "name"])

@@ -99,13 +99,12 @@ def load_bridge(
 
     Ids continue after the largest id stored in the other batches (read from
     their one-row id marks), so a replayed batch is renumbered and rewritten,
-    never added twice.
+    never added twice.  The documents are read and parsed once; numbering works on
+    the checkpointed key rows.
     """
     rows = shred.bridge_rows(staged_rows, spec)
     start = warehouse.largest_id(spec.table, exclude_batch=batch_id)
-    # ``staged_rows`` is a scan of stored staging files (or a persisted stream
-    # batch of them), so numbering needs no extra materialisation.
-    warehouse.append(keys.with_surrogate_ids(rows, start, materialise=False), spec.table, batch_id)
+    warehouse.append(keys.with_surrogate_ids(rows, start), spec.table, batch_id)
     warehouse.record_largest_id(spec.table, batch_id)
 
 

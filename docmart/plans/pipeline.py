@@ -18,12 +18,12 @@ from docmart.model import SLIM_SPECS
 from docmart.operators import marts
 from docmart.plans.crawl import crawl_log, land_documents, responses
 from docmart.plans.ingest import ingest_files, staging_tables
-from docmart.plans.warehouse import compute_marts, refresh
+from docmart.plans.warehouse import compute_marts, publish_views, refresh
 from docmart.sources import catalog
 from docmart.sources.json_files import current_folders, write_json_arrays
 from docmart.sources.landing import read_landing_folder
 from docmart.sources.storage import Warehouse
-from docmart.tables import run_folder
+from docmart.tables import child_folders, run_folder
 
 
 def as_change_feed(staging: DataFrame) -> DataFrame:
@@ -40,6 +40,12 @@ def as_change_feed(staging: DataFrame) -> DataFrame:
     )
 
 
+def table_paths(warehouse: Warehouse) -> dict[str, str]:
+    """The tables that ``warehouse`` has written, by name."""
+    folders = child_folders(warehouse.spark, warehouse.root, "table=")
+    return {f.split("=", 1)[1]: f"{warehouse.root}/{f}" for f in folders if not f.endswith("__id_marks")}
+
+
 def run_pipeline(documents: DataFrame, root: str) -> Warehouse:
     """Land, ingest and load fetched ``documents``; return the storage warehouse."""
     spark = documents.sparkSession
@@ -58,10 +64,14 @@ def pipeline_end_to_end(spark: SparkSession, base: str) -> DataFrame:
 
 
 def warehouse_from_crawl(spark: SparkSession, base: str) -> DataFrame:
-    """Listing pages to the rows of all four marts, by way of files, staging and fresh storage."""
+    """Listing pages to the rows of all four marts, by way of files, staging and fresh storage.
+
+    The layers are published as views, so the marts stay there to be queried by name.
+    """
     recorded, root = crawl_log(spark, base), run_folder(spark, "warehouse")
     write_json_arrays(catalog.manifest(recorded).select("collection", "name", "url"), f"{root}/manifest")
     storage = run_pipeline(catalog.listed_documents(recorded), root)
+    publish_views(spark, root, table_paths(storage), table_paths(Warehouse(spark, f"{root}/staging")))
     none = F.lit(None).cast("bigint")
     gaps = (F.col("difference_with_previous"), F.col("difference_with_next"))
     shapes = {

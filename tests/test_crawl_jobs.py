@@ -75,3 +75,5 @@ def test_all_four_marts_from_one_crawl(spark, folder):
         ("metric_totals", "entity 1", "", 45, None, None),
         ("dense_matrix", "category 5", "cohort 6", 1, None, None),
     }
+    views = {name: spark.table(f"data_marts.{name}").first()[-1 if name == "dense_matrix" else 1] for name in ("category_gaps", "tag_gaps", "metric_totals", "dense_matrix")}
+    assert views == {"category_gaps": 2, "tag_gaps": 2, "metric_totals": 45, "dense_matrix": 1}

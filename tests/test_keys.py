@@ -50,5 +50,5 @@ def load_bridge_pairs(spark, base):
 @given(st.integers(0, 400), st.integers(1, 9), st.integers(0, 10**12))
 def test_ids_are_dense_for_any_partitioning(spark, rows, partitions, start):
     df = spark.range(0, rows, numPartitions=partitions)
-    ids = sorted(r.id for r in with_surrogate_ids(df.withColumnRenamed("id", "v"), start, materialise=False).collect())
+    ids = sorted(r.id for r in with_surrogate_ids(df.withColumnRenamed("id", "v"), start).collect())
     assert ids == list(range(start + 1, start + rows + 1))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from docmart.plans import crawl, ingest, load, marts, reports, warehouse
+from docmart.plans import crawl, drift, ingest, load, marts, reports, warehouse
 from helpers import assert_same
 
 CASES = [
@@ -47,6 +47,7 @@ CASES = [
     (ingest.landing_array_elements, ingest.ARRAY_ELEMENTS_SQL),
     (ingest.quarantine_bad_landing_files, ingest.BAD_FILES_SQL),
     (ingest.ignored_file_overwrites, ingest.OVERWRITES_SQL),
+    (drift.catalog_storage_drift, drift.STORAGE_DRIFT_SQL),
     (warehouse.publish_layered_views, marts.TAG_GAPS_SQL),
 ]
 
