@@ -26,6 +26,15 @@ SHARED = 2
 # Vectors of an inverted list that meet in one task at once; longer lists are met block by block.
 BLOCK = 8192
 ROWS = 256
+# Lists for vectors whose length has too few pivots; every two of the same length meet there.
+PLAIN_LISTS = 64
+
+
+def unit(vector: list[float]) -> np.ndarray:
+    """The vector at length 1; dividing by its largest component first keeps squares in range."""
+    v = np.array(vector, np.float64)
+    v /= np.abs(v).max()
+    return v / np.linalg.norm(v)
 
 
 def choose_pivots(nodes: DataFrame, pivots: int) -> np.ndarray:
@@ -37,15 +46,17 @@ def choose_pivots(nodes: DataFrame, pivots: int) -> np.ndarray:
     rows = nodes.orderBy(F.xxhash64("id", F.lit("pivot")), "id").limit(4 * pivots).select("vector").collect()
     kept: list[np.ndarray] = []
     for r in rows:
-        v = np.array(r.vector, np.float64)
-        v /= np.linalg.norm(v)
+        v = unit(r.vector)
         if len(kept) < pivots and all(len(v) != len(k) or v @ k < 0.8 for k in kept):
             kept.append(v)
     return kept
 
 
-def _describe(nodes: DataFrame, pivots: list[np.ndarray], nearest: int) -> DataFrame:
-    """``id``, ``copies``, the unit ``vector`` (64-bit floats as bytes) and its nearest ``pivots``, ordered."""
+def _describe(nodes: DataFrame, pivots: list[np.ndarray], nearest: int, shared: int) -> DataFrame:
+    """``id``, ``copies``, the unit ``vector`` (64-bit floats as bytes) and its nearest ``pivots``, ordered.
+
+    Vectors of a length with fewer than ``shared`` pivots all go to one list behind those of the pivots.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_width: dict[int, list[int]] = defaultdict(list)
@@ -54,11 +65,13 @@ def _describe(nodes: DataFrame, pivots: list[np.ndarray], nearest: int) -> DataF
         for b in batches:
             units, near = [], []
             for v in b.column(2):
-                x = np.array(v.as_py(), np.float64)
-                x /= np.linalg.norm(x)
-                own = by_width.get(len(x), [])
-                order = np.argsort(-(np.array([pivots[n] for n in own]) @ x), kind="stable") if own else []
+                x = unit(v.as_py())
                 units.append(x.tobytes())
+                own = by_width.get(len(x), [])
+                if len(own) < shared:
+                    near.append([len(pivots) + len(x) % PLAIN_LISTS])
+                    continue
+                order = np.argsort(-(np.array([pivots[n] for n in own]) @ x), kind="stable")
                 near.append([own[i] for i in order[:nearest]])
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), b.column(1), pa.array(units, pa.binary()), pa.array(near, pa.list_(pa.int32()))],
@@ -105,9 +118,11 @@ def _meet(
                 yield a + at, b
 
 
-def _links(described: DataFrame, split: dict[int, int], shared: int, least: float, words: int) -> DataFrame:
+def _links(described: DataFrame, split: dict[int, int], pivots: int, shared: int, least: float) -> DataFrame:
     """For each task's share: ``a`` with the copies it links to in ``n``, and links ``a``-``b`` that connect groups."""
 
+    words = -(-(pivots + PLAIN_LISTS) // 64)
+
     def blocks(pivot: int, own: int) -> list[tuple[int, int]]:
         return [(min(own, b), max(own, b)) for b in range(split.get(pivot, 1))]
 
@@ -131,6 +146,7 @@ def _links(described: DataFrame, split: dict[int, int], shared: int, least: floa
 
     def bucket(key: int, rows: pa.Table, forest: Forest) -> Iterator[pa.RecordBatch]:
         pivot, x, y = key >> 40, key >> 20 & 0xFFFFF, key & 0xFFFFF
+        need = shared if pivot < pivots else 1
         block = rows["block"].to_numpy()
         near = np.zeros((len(block), words), np.uint64)
         for i, own in enumerate(rows["near"].to_pylist()):
@@ -148,7 +164,7 @@ def _links(described: DataFrame, split: dict[int, int], shared: int, least: floa
                 who[1] = who[0]
             n = [np.zeros(len(s), np.int64) for s in side]
             links = []
-            for a, b in _meet(tuple(who), tuple(units), (near[side[0]], near[side[1]]), pivot, shared, least):
+            for a, b in _meet(tuple(who), tuple(units), (near[side[0]], near[side[1]]), pivot, need, least):
                 np.add.at(n[0], a, copies[side[1]][b])
                 np.add.at(n[1], b, copies[side[0]][a])
                 links += [p for p in zip(who[0][a].tolist(), who[1][b].tolist(), strict=True) if forest.joins(*p)]
@@ -212,11 +228,10 @@ def near_duplicate_vectors(
         .checkpoint()
     )
     points = choose_pivots(nodes, pivots)
-    described = _describe(nodes, points, nearest).checkpoint()
+    described = _describe(nodes, points, nearest, shared).checkpoint()
     lists = described.select(F.explode("near").alias("pivot")).groupBy("pivot").count().where(F.col("count") > block)
     split = {r["pivot"]: r["count"] // block + 1 for r in lists.collect()}
-    need = min(shared, max(1, len(points)))
-    found = _links(described, split, need, least, -(-max(1, len(points)) // 64)).checkpoint()
+    found = _links(described, split, len(points), shared, least).checkpoint()
     counts = found.groupBy("a").agg(F.sum("n").alias("n"))
     groups = connected_components(found.where("b is not null").select("a", "b"))
     known = (

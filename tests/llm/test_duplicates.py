@@ -119,3 +119,13 @@ def test_vectors_near_the_threshold_are_found(spark, block):
     assert (links <= want).all() and links.sum() >= 0.9 * want.sum()
     assert all(got[i].component_id == i and got[i].kept and not got[i].n_links for i in range(640, 646))
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_of_rare_lengths_and_huge_components_link(spark):
+    rng = np.random.default_rng(4)
+    rows = rng.normal(size=(300, 16)).tolist()
+    rows += [[1.0, 2.0, 3.0], [1.01, 2.0, 3.0], [-1.0, 2.0, 3.0], [1e200, 2e200], [1e-200, 2.01e-200]]
+    rows += [[x * 1e200 for x in rows[0]]]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table, pivots=32).collect()}
+    assert [got[i] for i in (0, 300, 301, 302, 303, 304, 305)] == [(1, 0), (1, 300), (1, 300), (0, 302), (1, 303), (1, 303), (1, 0)]
