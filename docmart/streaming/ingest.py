@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docmart.plans.ingest import ingest_files
+from docmart.sources.landing import first_arrivals
 from docmart.sources.storage import Warehouse
+from docmart.streaming.batches import follow
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -71,3 +73,38 @@ def start_landing_ingest(
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
+
+
+ARRIVAL_SCHEMA = "path STRING, body STRING, modified_at TIMESTAMP"
+
+
+def start_arrivals_ingest(
+    spark: SparkSession,
+    arrivals_dir: str,
+    staging_root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    batches_per_load: int | None = None,
+) -> StreamingQuery:
+    """Ingest landing files that are delivered as a table of arrivals, in numbered batches.
+
+    For stores that report new files as rows (:data:`ARRIVAL_SCHEMA`) instead of being listed.  The
+    first arrival of a path is loaded; later ones, in the same batch or another, are skipped.
+    The paths loaded so far are a table, so they take no memory between batches.
+    """
+    warehouse = Warehouse(spark, staging_root)
+
+    def load(arrivals: DataFrame, number: int) -> None:
+        paths = arrivals.select("path").distinct()
+        loaded = warehouse.appended("loaded_paths", exclude_batch=number)
+        if loaded is not None:
+            arrivals = arrivals.join(loaded.select("path"), "path", "left_anti")
+            paths = paths.join(loaded.select("path"), "path", "left_anti")
+        files = first_arrivals(arrivals).select("path", "body").persist()
+        try:
+            ingest_files(files, warehouse, number)
+        finally:
+            files.unpersist()
+        warehouse.append(paths, "loaded_paths", number)
+
+    return follow(spark, arrivals_dir, ARRIVAL_SCHEMA, load, checkpoint, trigger, batches_per_load)

@@ -3,13 +3,13 @@
 Each consumer is its own streaming query over the staging table with its own
 checkpoint, so one consumer lagging, failing or restarting never changes
 what another has read.  A consumer filters its stage's insert records and
-appends them, shredded and guarded, to one storage table as batch
-``batch_id``; partition overwrite makes a replayed batch harmless, and the
+appends them, shredded and guarded, to one storage table as a batch of the
+feed's number; partition overwrite makes a replayed batch harmless, and the
 bridge loaders renumber surrogate ids after the ids of the other batches.
 Each batch also logs how many insert rows it read.
 
-The feed is laid out with one folder per stage (:func:`write_feed`), so a
-consumer reads only its own stage.
+The feed grows by numbered batches (:mod:`docmart.streaming.batches`) with one folder
+per stage, so a consumer reads only its own stage and remembers only a number.
 
 ``trigger`` is ``availableNow`` (run until caught up) by default, or a
 processing-time schedule such as every five minutes; an idle feed starts no
@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docmart.model import BRIDGES, STAGE_DIMENSION
+from docmart.model import BRIDGES
 from docmart.operators import shred
 from docmart.plans.load import accepted, latest_dimension_changes, load_bridge, merge_latest, rejected
 from docmart.sources.storage import Warehouse
-from docmart.tables import make_folder
+from docmart.streaming.batches import append_batch, follow, is_finished
+from docmart.tables import child_folders
 
 STAGED_SCHEMA_COLUMNS = ("data", "stage", "filename", "amnd_user", "amnd_date", "action", "is_update", "row_id")
 
@@ -57,34 +58,13 @@ CONSUMERS: tuple[Consumer, ...] = (
 
 FEED_SCHEMA = (
     "data STRING, filename STRING, amnd_user STRING, amnd_date TIMESTAMP, "
-    "action STRING, is_update BOOLEAN, row_id STRING"
+    "action STRING, is_update BOOLEAN, row_id STRING, stage STRING"
 )
 
 
-def stage_folder(feed_dir: str, stage: str) -> str:
-    """Folder of one stage in a change feed laid out as ``<feed_dir>/stage=<stage>/``."""
-    return f"{feed_dir.rstrip('/')}/stage={stage}"
-
-
 def write_feed(rows: DataFrame, feed_dir: str) -> None:
-    """Append staging rows to a change feed, one folder per stage."""
-    rows.select(*STAGED_SCHEMA_COLUMNS).write.mode("append").partitionBy("stage").parquet(feed_dir)
-
-
-def change_feed(
-    spark: SparkSession, feed_dir: str, stage: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """New rows of one stage of the change feed, as a stream.
-
-    Each stage has its own folder, so a consumer lists and reads only its
-    stage's files instead of scanning the whole feed and filtering.  A stage
-    without rows yet gets an empty folder, so its consumer can start and wait.
-    """
-    make_folder(spark, stage_folder(feed_dir, stage))
-    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "36500d")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stage_folder(feed_dir, stage)).withColumn("stage", F.lit(stage))
+    """Append staging rows to a change feed as its next batch, one folder per stage."""
+    append_batch(rows.select(*STAGED_SCHEMA_COLUMNS), feed_dir, "stage")
 
 
 def load_batch(consumer: Consumer, batch: DataFrame, warehouse: Warehouse, batch_id: int) -> None:
@@ -113,15 +93,17 @@ def start_consumer(
     warehouse: Warehouse,
     checkpoint_root: str,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    batches_per_load: int | None = None,
 ) -> StreamingQuery:
     """Start one consumer with its own checkpoint ``<checkpoint_root>/<name>``."""
-    feed = change_feed(spark, feed_dir, consumer.stage, max_files_per_trigger)
-    return (
-        feed.writeStream.foreachBatch(lambda batch, batch_id: load_batch(consumer, batch, warehouse, batch_id))
-        .option("checkpointLocation", f"{checkpoint_root}/{consumer.name}")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
+    return follow(
+        spark,
+        feed_dir,
+        FEED_SCHEMA,
+        lambda rows, number: load_batch(consumer, rows, warehouse, number),
+        f"{checkpoint_root}/{consumer.name}",
+        trigger,
+        batches_per_load,
     )
 
 
@@ -132,11 +114,11 @@ def run_consumers(
     checkpoint_root: str,
     consumers: tuple[Consumer, ...] = CONSUMERS,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    batches_per_load: int | None = None,
 ) -> list[StreamingQuery]:
     """Start every consumer; with the default trigger, wait until all are caught up."""
     queries = [
-        start_consumer(spark, c, feed_dir, warehouse, checkpoint_root, trigger, max_files_per_trigger)
+        start_consumer(spark, c, feed_dir, warehouse, checkpoint_root, trigger, batches_per_load)
         for c in consumers
     ]
     if not trigger or "availableNow" in trigger:
@@ -188,33 +170,25 @@ def appended_rows(warehouse: Warehouse, consumers: tuple[Consumer, ...] = CONSUM
 def start_tag_member_counts(
     spark: SparkSession, feed_dir: str, table_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running learner rows per tag, kept as streaming state and upserted into a keyed table.
+    """Running learner rows per tag: each batch of the feed adds its own counts to a table.
 
-    The aggregation emits, per micro-batch, the new totals of the tags it
-    touched (update mode); each batch's totals are written as batch
-    ``batch_id`` and the table's current value per tag is the one from its
-    latest batch (:func:`tag_member_counts`).
+    A replayed batch replaces its counts, and :func:`tag_member_counts` sums them.
     """
-    warehouse = Warehouse(spark, table_root)
-    feed = change_feed(spark, feed_dir, BRIDGES["entity_tag"].stage)
-    learners = shred.bridge_candidates(feed, BRIDGES["entity_tag"]).where(
-        F.col("entity_id").isNotNull() & F.col("tag_id").isNotNull()
-    )
-    counts = learners.groupBy("tag_id").agg(F.count(F.lit(1)).alias("learners"))
-    return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: warehouse.append(batch, "tag_member_counts", batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    warehouse, spec = Warehouse(spark, table_root), BRIDGES["entity_tag"]
+
+    def count(rows: DataFrame, number: int) -> None:
+        learners = shred.bridge_rows(rows, spec).groupBy("tag_id").agg(F.count(F.lit(1)).alias("learners"))
+        warehouse.append(learners, "tag_member_counts", number)
+
+    return follow(spark, feed_dir, FEED_SCHEMA, count, checkpoint, trigger)
 
 
 def tag_member_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    """Current learner count per tag: the value written by the latest batch that touched it."""
+    """Current learner count per tag."""
     updates = Warehouse(spark, table_root).appended("tag_member_counts")
-    return updates.groupBy("tag_id").agg(F.max_by("learners", "batch_id").alias("learners"))
-
+    if updates is None:
+        return spark.createDataFrame([], "tag_id BIGINT, learners BIGINT")
+    return updates.groupBy("tag_id").agg(F.sum("learners").alias("learners"))
 
 
 def start_dimension_merge(
@@ -222,43 +196,23 @@ def start_dimension_merge(
 ) -> StreamingQuery:
     """Keep the keyed latest-name dimensions current as the change feed arrives.
 
-    The five dimension stages are read as one stream.  Micro-batch ``n``
-    merges its changes into the newest state version older than ``n`` and
-    writes the result as ``version=n``; a replayed batch rewrites its own
+    Batch ``n`` of the feed merges its changes into the newest state version older
+    than ``n`` and writes the result as ``version=n``; a replayed batch rewrites its own
     version from the same input, so the state never double-applies a batch.
     """
-    feeds = [change_feed(spark, feed_dir, stage) for stage in STAGE_DIMENSION]
-    feed = feeds[0]
-    for other in feeds[1:]:
-        feed = feed.unionByName(other)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         state = latest_state(spark, state_root, before=batch_id)
         merged = merge_latest(state, latest_dimension_changes(batch))
         merged.write.mode("overwrite").parquet(f"{state_root}/version={batch_id}")
 
-    return (
-        feed.writeStream.foreachBatch(merge_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    return follow(spark, feed_dir, FEED_SCHEMA, merge_batch, checkpoint, trigger)
 
 
 def latest_state(spark: SparkSession, state_root: str, before: int | None = None) -> DataFrame | None:
-    """The newest state version (older than ``before`` when given), or None."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(state_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            number = int(name.split("=", 1)[1])
-            if before is None or number < before:
-                versions.append(number)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{state_root}/version={max(versions)}")
+    """The newest finished state version (older than ``before`` when given), or None."""
+    versions = [int(name.split("=", 1)[1]) for name in child_folders(spark, state_root, "version=")]
+    for version in sorted(versions, reverse=True):
+        if (before is None or version < before) and is_finished(f"{state_root}/version={version}"):
+            return spark.read.parquet(f"{state_root}/version={version}")
+    return None

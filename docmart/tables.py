@@ -58,15 +58,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create ``path`` (and its parents) on its file system if it does not exist yet."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(target):
-        fs.mkdirs(target)
-
-
 def child_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of the folders directly in ``path`` that start with ``prefix``; none if ``path`` does not exist."""
     jvm = spark.sparkContext._jvm

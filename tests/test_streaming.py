@@ -12,6 +12,7 @@ from docmart.plans.ingest import staging_tables
 from docmart.plans.load import accepted_dimension_rows
 from docmart.sources.storage import Warehouse
 from docmart.streaming import ingest, loads
+from docmart.streaming.batches import append_batch, last_batch
 
 
 def write(folder, name, body):
@@ -131,3 +132,34 @@ def test_streaming_merge_equals_batch_merge(spark, scratch):
     streamed = current_names(loads.latest_state(spark, state)).collect()
     assert sorted(map(tuple, streamed)) == sorted(map(tuple, batch))
     assert [(r.dimension, r.id, r.name) for r in streamed] == [("tag", 1, "a2")]
+
+
+def test_arrivals_load_each_path_once(spark, scratch):
+    feed, ck = f"{scratch}/arrivals", f"{scratch}/ck"
+    # Made-up arrivals: a path that comes three times, and one that is not an array.
+    days = [
+        [("s3://b/c1/tag.json", '[{"id": 1}]', 2), ("s3://b/c1/tag.json", '[{"id": 9}]', 3), ("s3://b/metric.json", "{}", 2)],
+        [("s3://b/c1/tag.json", '[{"id": 8}]', 4), ("s3://b/c2/tag.json", '[{"id": 2}, {"id": 3}]', 4)],
+        [("s3://b/c3/tag.json", "[]", 5)],
+    ]
+    batches = [
+        spark.createDataFrame(d, "path string, body string, t long").selectExpr("path", "body", "timestamp_seconds(t) AS modified_at")
+        for d in days
+    ]
+    for n, batch in enumerate(batches):
+        assert append_batch(batch, feed) == n
+        ingest.start_arrivals_ingest(spark, feed, f"{scratch}/a", ck).awaitTermination()
+    ingest.start_arrivals_ingest(spark, feed, f"{scratch}/a", ck).awaitTermination()
+    ingest.start_arrivals_ingest(spark, feed, f"{scratch}/b", f"{scratch}/ck2", batches_per_load=1).awaitTermination()
+    for root in ("a", "b"):
+        rows = staging_tables(Warehouse(spark, f"{scratch}/{root}")).collect()
+        assert sorted((r.filename[-11:], r.data) for r in rows) == [("c1/tag.json", '{"id":1}'), ("c2/tag.json", '{"id":2}'), ("c2/tag.json", '{"id":3}')]
+        assert [r.reason for r in Warehouse(spark, f"{scratch}/{root}").appended("landing_quarantine").collect()] == ["not_array"]
+
+
+def test_only_finished_batches_count(scratch):
+    for n in range(21):
+        write(scratch, f"batch={n}/_SUCCESS", "")
+    write(scratch, "batch=21/part-0.parquet", "")
+    assert last_batch(scratch) == last_batch(scratch, 7) == last_batch(scratch, 20) == 20
+    assert last_batch(f"{scratch}/none") == -1
