@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from docmart.llm.links import Forest, connected_components
 from docmart.tables import ensure_checkpoint_dir, read_table
 
-# The index is fitted on at most this many vectors; all vectors are indexed.
-PIVOTS = 256
-NEAREST = 10
+# One pivot for so many different vectors, so that inverted lists keep their length as a table grows.
+PER_PIVOT = 32
+# The index is fitted on a sample of twice as many vectors as it has pivots; all vectors are indexed.
+FEWEST_PIVOTS, MOST_PIVOTS = 256, 16384
+NEAREST = 12
 SHARED = 2
 # Vectors of an inverted list that meet in one task at once; longer lists are met block by block.
 BLOCK = 8192
@@ -30,26 +32,35 @@ ROWS = 256
 PLAIN_LISTS = 64
 
 
-def unit(vector: list[float]) -> np.ndarray:
+def unit(vector: np.ndarray) -> np.ndarray:
     """The vector at length 1; dividing by its largest component first keeps squares in range."""
     v = np.array(vector, np.float64)
     v /= np.abs(v).max()
     return v / np.linalg.norm(v)
 
 
-def choose_pivots(nodes: DataFrame, pivots: int) -> np.ndarray:
-    """Unit vectors from a sample by hash; of pivots closer than 0.8 to each other one stays.
+def choose_pivots(nodes: DataFrame, pivots: int) -> list[np.ndarray]:
+    """Pivots as unit vectors, one matrix for each length of vector, from a sample by hash.
 
-    A large group of similar vectors then gives one pivot instead of many whose order
-    would say little.
+    Of sampled vectors closer than 0.8 to each other one stays.  A large group of similar
+    vectors then gives one pivot instead of many whose order would say little.
     """
-    rows = nodes.orderBy(F.xxhash64("id", F.lit("pivot")), "id").limit(4 * pivots).select("vector").collect()
-    kept: list[np.ndarray] = []
-    for r in rows:
-        v = unit(r.vector)
-        if len(kept) < pivots and all(len(v) != len(k) or v @ k < 0.8 for k in kept):
-            kept.append(v)
-    return kept
+    sample = nodes.orderBy(F.xxhash64("id", F.lit("pivot")), "id").limit(2 * max(pivots, FEWEST_PIVOTS))
+    kept: dict[int, np.ndarray] = {}
+    size: dict[int, int] = defaultdict(int)
+    for v in sample.select("vector").toArrow()["vector"]:
+        if sum(size.values()) == pivots:
+            break
+        x = unit(v.values.to_numpy(zero_copy_only=False))
+        n = size[len(x)]
+        own = kept.setdefault(len(x), np.empty((16, len(x))))
+        if n and (own[:n] @ x).max() >= 0.8:
+            continue
+        if n == len(own):
+            own = kept[len(x)] = np.concatenate([own, np.empty_like(own)])
+        own[n] = x
+        size[len(x)] += 1
+    return [own[: size[width]] for width, own in sorted(kept.items())]
 
 
 def _describe(nodes: DataFrame, pivots: list[np.ndarray], nearest: int, shared: int) -> DataFrame:
@@ -58,23 +69,33 @@ def _describe(nodes: DataFrame, pivots: list[np.ndarray], nearest: int, shared:
     Vectors of a length with fewer than ``shared`` pivots all go to one list behind those of the pivots.
     """
 
+    total = sum(len(p) for p in pivots)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_width: dict[int, list[int]] = defaultdict(list)
-        for n, p in enumerate(pivots):
-            by_width[len(p)].append(n)
+        first = np.cumsum([0, *(len(p) for p in pivots)])
+        by_width = {p.shape[1]: (int(at), p) for at, p in zip(first, pivots, strict=False)}
         for b in batches:
-            units, near = [], []
-            for v in b.column(2):
-                x = unit(v.as_py())
-                units.append(x.tobytes())
-                own = by_width.get(len(x), [])
+            units = [unit(v.values.to_numpy(zero_copy_only=False)) for v in b.column(2)]
+            near: list = [None] * len(units)
+            width = np.array([len(x) for x in units])
+            for w in np.unique(width).tolist():
+                rows = np.flatnonzero(width == w)
+                at, own = by_width.get(w, (0, ()))
                 if len(own) < shared:
-                    near.append([len(pivots) + len(x) % PLAIN_LISTS])
+                    for i in rows:
+                        near[i] = [total + w % PLAIN_LISTS]
                     continue
-                order = np.argsort(-(np.array([pivots[n] for n in own]) @ x), kind="stable")
-                near.append([own[i] for i in order[:nearest]])
+                for part in np.array_split(rows, -(-len(rows) // ROWS)):
+                    order = np.argsort(-(np.array([units[i] for i in part]) @ own.T), axis=1, kind="stable")
+                    for i, ranked in zip(part, order[:, :nearest] + at, strict=True):
+                        near[i] = ranked
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), b.column(1), pa.array(units, pa.binary()), pa.array(near, pa.list_(pa.int32()))],
+                [
+                    b.column(0),
+                    b.column(1),
+                    pa.array([x.tobytes() for x in units], pa.binary()),
+                    pa.array(near, pa.list_(pa.int32())),
+                ],
                 ["id", "copies", "unit", "near"],
             )
 
@@ -87,17 +108,17 @@ def _meet(
     ids: tuple[np.ndarray, np.ndarray],
     units: tuple[np.ndarray, np.ndarray],
     near: tuple[np.ndarray, np.ndarray],
-    pivot: int,
+    own: int,
     shared: int,
     least: float,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Linked positions of two blocks of a pivot's list, a few rows of the first at a time.
 
-    ``near`` has a bit for each pivot of a vector.  A pair that meets in several lists
+    ``near`` has a bit for each pivot of a vector, bit ``own`` for that of the list.  A pair that meets in several lists
     is counted in that of its first shared pivot only.
     """
     same = ids[0] is ids[1]
-    word, bit = divmod(pivot, 64)
+    word, bit = divmod(own, 64)
     for at in range(0, len(ids[0]), ROWS):
         rows = slice(at, at + ROWS)
         count = np.zeros((len(ids[0][rows]), len(ids[1])), np.uint8)
@@ -121,8 +142,6 @@ def _meet(
 def _links(described: DataFrame, split: dict[int, int], pivots: int, shared: int, least: float) -> DataFrame:
     """For each task's share: ``a`` with the copies it links to in ``n``, and links ``a``-``b`` that connect groups."""
 
-    words = -(-(pivots + PLAIN_LISTS) // 64)
-
     def blocks(pivot: int, own: int) -> list[tuple[int, int]]:
         return [(min(own, b), max(own, b)) for b in range(split.get(pivot, 1))]
 
@@ -148,10 +167,15 @@ def _links(described: DataFrame, split: dict[int, int], pivots: int, shared: int
         pivot, x, y = key >> 40, key >> 20 & 0xFFFFF, key & 0xFFFFF
         need = shared if pivot < pivots else 1
         block = rows["block"].to_numpy()
-        near = np.zeros((len(block), words), np.uint64)
-        for i, own in enumerate(rows["near"].to_pylist()):
-            for p in own:
-                near[i, p >> 6] |= np.uint64(1 << (p & 63))
+        # A bit for each pivot that several vectors of this list have, in the order of the pivots.
+        described = rows["near"].combine_chunks()
+        row = np.repeat(np.arange(len(block)), described.value_lengths().to_numpy())
+        seen, bit, times = np.unique(described.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        common = (times > 1) | (seen == pivot)
+        row, bit = row[common[bit]], (np.cumsum(common) - 1)[bit[common[bit]]]
+        own_bit = int(common[: np.searchsorted(seen, pivot)].sum())
+        near = np.zeros((len(block), -(-int(common.sum()) // 64)), np.uint64)
+        np.bitwise_or.at(near, (row, bit >> 6), np.uint64(1) << (bit & 63).astype(np.uint64))
         ids, copies, raw = rows["id"].to_numpy(), rows["copies"].to_numpy(), rows["unit"].to_pylist()
         width = np.array([len(u) for u in raw])
         for w in np.unique(width):
@@ -164,7 +188,7 @@ def _links(described: DataFrame, split: dict[int, int], pivots: int, shared: int
                 who[1] = who[0]
             n = [np.zeros(len(s), np.int64) for s in side]
             links = []
-            for a, b in _meet(tuple(who), tuple(units), (near[side[0]], near[side[1]]), pivot, need, least):
+            for a, b in _meet(tuple(who), tuple(units), (near[side[0]], near[side[1]]), own_bit, need, least):
                 np.add.at(n[0], a, copies[side[1]][b])
                 np.add.at(n[1], b, copies[side[0]][a])
                 links += [p for p in zip(who[0][a].tolist(), who[1][b].tolist(), strict=True) if forest.joins(*p)]
@@ -202,7 +226,7 @@ def _links(described: DataFrame, split: dict[int, int], pivots: int, shared: int
 def near_duplicate_vectors(
     vectors: DataFrame,
     least: float = 0.9,
-    pivots: int = PIVOTS,
+    pivots: int | None = None,
     nearest: int = NEAREST,
     shared: int = SHARED,
     block: int = BLOCK,
@@ -213,6 +237,8 @@ def near_duplicate_vectors(
     empty, zero, or holds a null or non-finite component links with nothing, and so
     do vectors of different lengths.  Equal vectors enter the index once and count
     with all their copies.  Repeated rows count as copies.
+
+    The number of ``pivots`` follows that of different vectors if it is not given.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -227,11 +253,13 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
         .checkpoint()
     )
+    if pivots is None:
+        pivots = min(MOST_PIVOTS, max(FEWEST_PIVOTS, nodes.count() // PER_PIVOT))
     points = choose_pivots(nodes, pivots)
     described = _describe(nodes, points, nearest, shared).checkpoint()
     lists = described.select(F.explode("near").alias("pivot")).groupBy("pivot").count().where(F.col("count") > block)
     split = {r["pivot"]: r["count"] // block + 1 for r in lists.collect()}
-    found = _links(described, split, len(points), shared, least).checkpoint()
+    found = _links(described, split, sum(len(p) for p in points), shared, least).checkpoint()
     counts = found.groupBy("a").agg(F.sum("n").alias("n"))
     groups = connected_components(found.where("b is not null").select("a", "b"))
     known = (

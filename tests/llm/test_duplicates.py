@@ -102,8 +102,8 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert got == dict.fromkeys(range(100, 161), 100) | dict.fromkeys([7, *range(200, 300)], 7)
 
 
-@pytest.mark.parametrize("block", [8192, 50])
-def test_vectors_near_the_threshold_are_found(spark, block):
+@pytest.mark.parametrize(("block", "pivots"), [(8192, 32), (50, 32), (8192, 400), (8192, None)])
+def test_vectors_near_the_threshold_are_found(spark, block, pivots):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(300, 32))
     noise = rng.normal(size=(300, 32))
@@ -111,7 +111,7 @@ def test_vectors_near_the_threshold_are_found(spark, block):
     rows = [v.tolist() for v in np.concatenate((base, near, base[:40]))]
     rows += [None, [], [0.0] * 32, [1.0, None] * 16, [float("nan")] * 32, [1.0, 2.0]]
     table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
-    got = {r.vec_id: r for r in near_duplicate_vectors(table, pivots=32, block=block).collect()}
+    got = {r.vec_id: r for r in near_duplicate_vectors(table, pivots=pivots, block=block).collect()}
     x = np.array(rows[:640])
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     want = (x @ x.T >= 0.9).sum(1) - 1
