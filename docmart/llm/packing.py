@@ -24,7 +24,6 @@ CAPACITY = 4096
 END = 1
 # Pieces that one task packs together.  Each group leaves about one sequence part-filled.
 GROUP = 40_000
-PATIENCE = 10
 BATCH_BYTES = 8 << 20
 
 
@@ -136,14 +135,24 @@ def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+def offers(own: list[int], sizes: np.ndarray) -> dict[int, tuple[int, ...]]:
+    """By total size, one piece or two of ``own``; pieces of equal size are alike, so one of each size will do."""
+    by_size: dict[int, list[int]] = defaultdict(list)
+    for i in own:
+        by_size[int(sizes[i])].append(i)
+    found = {a + b: (by_size[a][0], by_size[b][0]) for a, b in combinations(by_size, 2)}
+    found |= {2 * a: tuple(alike[:2]) for a, alike in by_size.items() if len(alike) > 1}
+    return found | {a: (alike[0],) for a, alike in by_size.items()}
+
+
 def local_search(bins: list[list[int]], sizes: np.ndarray, capacity: int) -> list[list[int]]:
     """Empty as many part-filled sequences as exchanges can.
 
-    The emptiest sequence gives.  It moves a piece, or trades one or two of its
-    pieces for a smaller one, with the part-filled sequence that gains most without
-    overflowing.  The taker was at least as full, so every exchange raises the sum
-    of squared fills and the search ends.  A giver that runs out of exchanges stays
-    as it is, and the next emptiest one gives, until ``PATIENCE`` in a row stayed.
+    The emptiest sequence gives.  It moves one or two pieces, or trades them for a smaller
+    one, with the part-filled sequence that gains most without overflowing.  The taker was
+    at least as full, so every exchange raises the sum of squared fills and the search ends.
+    A giver that runs out of exchanges stays as it is, and the next emptiest one gives.  The
+    search is over when all have given, or when no fewer sequences could hold the pieces.
     """
     fill = np.array([sizes[b].sum() for b in bins], np.int64)
     part = np.flatnonzero(fill < capacity)
@@ -152,43 +161,39 @@ def local_search(bins: list[list[int]], sizes: np.ndarray, capacity: int) -> lis
     for b in part:
         home[bins[b]] = b
     pieces = np.flatnonzero(home >= 0)
-    stayed = 0
+    # What a taker can give back: nothing, or one of its pieces.
+    back = np.concatenate([np.full(len(part), -1), pieces])
+    returned = np.concatenate([np.zeros(len(part), np.int64), sizes[pieces]])
+    spare = len(bins) - -(-int(sizes.sum()) // capacity)
     for giver in rank.tolist():
         room = capacity - fill
         room[fill < fill[giver]] = 0
         room[giver] = 0
         # Nothing can empty a sequence that holds more than all others can take.
-        if fill[giver] > room[part].sum():
+        if not spare or fill[giver] > room[part].sum():
             break
         while bins[giver]:
-            own = bins[giver]
-            best = (0, None, None, None)
-            for group in [*combinations(own[:64], 1), *combinations(own[:16], 2)]:
-                size = int(sizes[list(group)].sum())
-                fits = np.where((room[part] >= size) & (fill[part] >= fill[giver]), size, 0)
-                if fits.any() and size > best[0]:
-                    best = (size, group, None, int(part[fits.argmax()]))
-                gain = size - sizes[pieces]
-                at = home[pieces]
-                gain = np.where((gain > 0) & (gain <= room[at]), gain, 0)
-                if len(gain) and (k := int(gain.argmax())) is not None and gain[k] > best[0]:
-                    best = (int(gain[k]), group, int(pieces[k]), int(at[k]))
-            gained, group, back, taker = best
-            if not gained:
+            groups = offers(bins[giver], sizes)
+            totals = np.array(sorted(groups))
+            at = np.concatenate([part, home[pieces]])
+            # The largest offer that fits each taker once it has given back its piece.
+            fits = np.searchsorted(totals, returned + room[at], side="right") - 1
+            gain = np.where((fits >= 0) & (room[at] > 0), totals[fits] - returned, 0)
+            k = int(gain.argmax())
+            if gain[k] <= 0:
                 break
-            bins[giver] = [i for i in own if i not in group]
+            group, taker = groups[int(totals[fits[k]])], int(at[k])
+            bins[giver] = [i for i in bins[giver] if i not in group]
             bins[taker] += group
             home[list(group)] = taker
-            if back is not None:
-                bins[taker].remove(back)
-                bins[giver].append(back)
-                home[back] = giver
-            fill[giver] -= gained
-            fill[taker] += gained
-            room[taker] -= gained
-        stayed = stayed + 1 if bins[giver] else 0
-        if stayed == PATIENCE:
-            break
+            if back[k] >= 0:
+                bins[taker].remove(int(back[k]))
+                bins[giver].append(int(back[k]))
+                home[back[k]] = giver
+            fill[giver] -= gain[k]
+            fill[taker] += gain[k]
+            room[taker] -= gain[k]
+        spare -= not bins[giver]
     return [b for b in bins if b]
 
 
