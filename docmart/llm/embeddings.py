@@ -20,7 +20,7 @@ from docmart.llm.links import Forest, connected_components
 from docmart.tables import ensure_checkpoint_dir, read_table
 
 # One pivot for so many different vectors, so that inverted lists keep their length as a table grows.
-PER_PIVOT = 32
+PER_PIVOT = 16
 # The index is fitted on a sample of twice as many vectors as it has pivots; all vectors are indexed.
 FEWEST_PIVOTS, MOST_PIVOTS = 256, 16384
 NEAREST = 12
@@ -86,8 +86,10 @@ def _describe(nodes: DataFrame, pivots: list[np.ndarray], nearest: int, shared:
                         near[i] = [total + w % PLAIN_LISTS]
                     continue
                 for part in np.array_split(rows, -(-len(rows) // ROWS)):
-                    order = np.argsort(-(np.array([units[i] for i in part]) @ own.T), axis=1, kind="stable")
-                    for i, ranked in zip(part, order[:, :nearest] + at, strict=True):
+                    far = -(np.array([units[i] for i in part]) @ own.T)
+                    best = np.argpartition(far, min(nearest, len(own)) - 1, axis=1)[:, :nearest]
+                    order = np.argsort(np.take_along_axis(far, best, 1), axis=1, kind="stable")
+                    for i, ranked in zip(part, np.take_along_axis(best, order, 1) + at, strict=True):
                         near[i] = ranked
             yield pa.RecordBatch.from_arrays(
                 [
