@@ -10,6 +10,7 @@ from __future__ import annotations
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -77,6 +78,12 @@ class WordEncoder:
         return b"".join([known.get(w) or learn(w) for w in words.split()])
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps the words it has learned from one task to the next."""
+    return WordEncoder(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """``doc_id``, ``piece``, ``start`` and ``ids`` (little-endian unsigned 32-bit) of every document.
 
@@ -86,7 +93,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         end = np.array([END], "<u4").tobytes()
         names = ["doc_id", "piece", "start", "ids"]
         rows: list[tuple] = []
