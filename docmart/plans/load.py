@@ -225,9 +225,13 @@ def staging_file_lineage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_staged_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Classes of identical staging rows with more than one member."""
+    """Classes of identical staging rows with more than one member.
+
+    Documents are told apart by their SHA-256, so that none of them is shuffled.
+    """
     return (
         staged(spark, base)
+        .withColumn("data", F.sha2("data", 256))
         .groupBy(*shred.STAGED_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
