@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from docmart.tables import ensure_checkpoint_dir
 
+# Rows that one task groups by their keys: its hash tables then take about 0.5 GB.
+GROUPED_ROWS = 1_500_000
+
 
 def orphan_keys(bridge: DataFrame, table: str, other_key: str, entity_ids: DataFrame, other_ids: DataFrame) -> DataFrame:
     """Bridge rows whose entity id or second key has no dimension row.
@@ -54,11 +57,17 @@ def duplicate_pairs(bridge: DataFrame, table: str, other_key: str) -> DataFrame:
 
 
 def deduplicated(bridge: DataFrame, table: str, other_key: str, has_amount: bool) -> DataFrame:
-    """Each distinct stored row once, keeping the smallest surrogate id."""
+    """Each distinct stored row once, keeping the smallest surrogate id.
+
+    Nearly every row is a group of its own, so rows are dealt out by key before they are
+    grouped, over as many tasks as their number asks for.  No task then holds the groups
+    of a whole input file.
+    """
     amount = F.col("amount") if has_amount else F.lit(None).cast("bigint")
     keys = ["entity_id", F.col(other_key).alias("other_id"), amount.alias("amount")]
     return (
         bridge.select("id", *keys)
+        .repartition(bridge.count() // GROUPED_ROWS + 1, "entity_id", "other_id")
         .groupBy("entity_id", "other_id", "amount")
         .agg(F.min("id").alias("id"))
         .select(F.lit(table).alias("bridge"), "id", "entity_id", "other_id", "amount")
