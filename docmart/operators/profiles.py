@@ -4,8 +4,8 @@ Each report first reduces every bridge to distinct key pairs (a shuffle on
 the pair, so a hot tag is spread over all of its entities), then joins on
 ``entity_id``, where fan-out is bounded by the few categories and cohorts an
 entity has.  Sketch-based reports (HyperLogLog distinct counts, quantile
-summaries) are partial aggregates: each task builds a small sketch and only
-sketches are shuffled.
+summaries) never gather the values of a key: each task keeps a small sketch of
+them.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Keys that one task counts with sketches: at 3.4 KB each, they take some 70 MB.
+SKETCHES = 10_000
+
 
 def _empty_names():
     return F.array().cast("array<string>")
@@ -107,11 +110,26 @@ def category_metric_average(
     )
 
 
-def approx_distinct_members(bridge: DataFrame, key: str, member: str, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct members per key (relative std. error ``rsd``)."""
-    return bridge.groupBy(key).agg(
-        F.approx_count_distinct(member, rsd).cast("bigint").alias("approx_entities")
-    )
+def approx_distinct_members(
+    bridge: DataFrame, key: str, member: str, rsd: float = 0.02, sketches: int = SKETCHES
+) -> DataFrame:
+    """HyperLogLog++ estimate of distinct members per key (relative std. error ``rsd``).
+
+    Most keys have fewer rows than a sketch has bytes, so rows are dealt out by key first and
+    a task keeps about ``sketches`` sketches, however many keys there are.  Keys with more rows
+    than an average task are few; they are counted where their rows lie, and only their
+    sketches are shuffled.
+    """
+    estimate = F.approx_count_distinct(member, rsd).cast("bigint").alias("approx_entities")
+    sizes = bridge.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    total = sizes.agg(F.count(F.lit(1)).alias("keys"), F.sum("rows").alias("rows")).first()
+    parts = total["keys"] // sketches + 1
+    large = []
+    if parts > 1:
+        large = [r[0] for r in sizes.where(F.col(key).isNotNull() & (F.col("rows") > total["rows"] / parts)).collect()]
+    is_large = F.coalesce(F.col(key).isin(large), F.lit(False))
+    found = bridge.where(~is_large).repartition(parts, key).groupBy(key).agg(estimate)
+    return found.union(bridge.where(is_large).groupBy(key).agg(estimate)) if large else found
 
 
 def approx_quantiles(df: DataFrame, key: str, value: str, accuracy: int = 10_000) -> DataFrame:
