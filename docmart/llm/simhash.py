@@ -211,7 +211,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS,
         raise ValueError(f"the keys find pairs within {MAX_BITS} bits only")
     ensure_checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle).checkpoint()
-    nodes = marked.groupBy("fp").agg(F.min("doc_id").alias("id")).where("id is not null").checkpoint()
+    nodes = marked.groupBy("fp").agg(F.min("doc_id").alias("id")).where("id is not null")
+    # Each small row becomes dozens of keys, so the rows go to all tasks, not to the few that their size asks for.
+    nodes = nodes.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id").checkpoint()
     links = _links(_bucket_rows(nodes, _crowded(nodes, block)), max_bits)
     groups = nodes.join(connected_components(links), F.col("id") == F.col("node"), "left").select(
         "fp", F.coalesce("component", "id").alias("component_id")
