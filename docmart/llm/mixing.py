@@ -109,7 +109,8 @@ def schedule(spark: SparkSession, need: list[int]) -> DataFrame:
     late = [(s, reached.get(s, 0), n) for s, n in enumerate(need) if reached.get(s, 0) < n]
     if not late:
         return drawn
-    rest = spark.createDataFrame(late, "source_no int, a long, b long").select(
+    columns = [pa.array(c, t) for c, t in zip(zip(*late), (pa.int32(), pa.int64(), pa.int64()))]
+    rest = spark.createDataFrame(pa.table(columns, ["source_no", "a", "b"])).select(
         "source_no", F.explode(F.sequence("a", F.col("b") - 1)).alias("turn")
     )
     return drawn.unionByName(rest.withColumn("slot", F.lit(slots) + F.col("turn") * sources + F.col("source_no")))
@@ -141,9 +142,18 @@ def mix(
     sizes = [r["size"] for r in totals]
     targets = source_targets(sizes, weights, budget, MAX_REPEATS)
     takes = [min(round(t), MAX_REPEATS * s) for t, s in zip(targets, sizes, strict=True)]
+    # An Arrow table needs no Python workers to read it, as a list of rows would.
     plan = spark.createDataFrame(
-        [(i, r["source"], r["size"], r["begin"], targets[i], takes[i]) for i, r in enumerate(totals)],
-        "source_no int, source string, source_size long, begin long, target double, take long",
+        pa.table(
+            {
+                "source_no": pa.array(range(len(totals)), pa.int32()),
+                "source": pa.array([r["source"] for r in totals], pa.string()),
+                "source_size": pa.array(sizes, pa.int64()),
+                "begin": pa.array([r["begin"] for r in totals], pa.int64()),
+                "target": pa.array(targets, pa.float64()),
+                "take": pa.array(takes, pa.int64()),
+            }
+        )
     )
     rows = lined.join(F.broadcast(plan), lined["source"].eqNullSafe(plan["source"])).drop("source")
     start = F.col("start") - F.col("begin") + F.col("pass") * F.col("source_size")
@@ -166,7 +176,8 @@ def mix(
         (F.least("b", (F.col("turn") + 1) * block_words) - F.greatest("a", F.col("turn") * block_words)).alias("words"),
     )
     slots = schedule(spark, [-(-t // block_words) for t in takes])
-    return slots.join(pieces, ["source_no", "turn"]), rows
+    # Slots grow with the words, though a plan takes them for few, so they are never broadcast.
+    return slots.hint("merge").join(pieces, ["source_no", "turn"]), rows
 
 
 def words_taken(docs: DataFrame) -> DataFrame:

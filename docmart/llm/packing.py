@@ -35,15 +35,20 @@ class WordEncoder:
     text, as the tests check for whole documents.  ``encode`` returns little-endian
     unsigned 32-bit ids.  Words of lower-case letters go straight to the BPE model,
     others through the whole tokenizer.
+
+    Once more than ``words`` words are known, they become the older ones and replace
+    those before them.  A word that is met again returns from there, so rare words go
+    and frequent ones stay, at most about twice ``words`` in all.
     """
 
-    def __init__(self, path: str, words: int = 1_000_000):
+    def __init__(self, path: str, words: int = 250_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = words
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         # Byte-level models write each byte as a printable character: itself, or the next one from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
@@ -57,8 +62,10 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, word: bytes) -> bytes:
+        if word in self.older:
+            ids = self.older[word]
         # A full stop or comma after a letter or digit is always a token of its own.
-        if len(word) > 1 and word[-1:] in b".," and word[-2:-1].isalnum():
+        elif len(word) > 1 and word[-1:] in b".," and word[-2:-1].isalnum():
             ids = (self.known.get(word[:-1]) or self._learn(word[:-1])) + (
                 self.known.get(word[-1:]) or self._learn(word[-1:])
             )
@@ -69,7 +76,7 @@ class WordEncoder:
 
     def encode(self, text: bytes) -> bytes:
         if len(self.known) > self.words:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         known, learn = self.known, self._learn
         words = text.lower()
         if any(token in words for token in self.special):
